@@ -189,6 +189,11 @@ def _bin_expr(v: Column, bins, fallback: str | None, overlap: str) -> Column:
     return F.array_compact(F.array(*hits))
 
 
+def bin_array(value: Column, bins, fallback: str | None = None) -> Column:
+    """Every bin an integer value falls in, in test order (the ``overlap="all"`` rule)."""
+    return _bin_expr(value, bins, fallback, "all")
+
+
 def _apply_bins(df: DataFrame, col: str, bins, fallback, overlap, out, strict) -> DataFrame:
     raw = F.col(col)
     v = as_int64(raw)

@@ -104,11 +104,11 @@ def rule_conflicts(rules: DataFrame) -> DataFrame:
 
 
 def _subsets(pairs: Column) -> Column:
-    """All subsets of a sorted pair list (each kept sorted), by bit mask."""
+    """All subsets of a pair list (each keeps the list's order), one per bit mask."""
     n = F.size(pairs)
-    masks = F.sequence(F.lit(0), (F.shiftleft(F.lit(1), n) - 1).cast("int"))
+    masks = F.sequence(F.lit(0), (F.pow(F.lit(2), n) - 1).cast("int"))
     return F.transform(masks, lambda m: F.filter(
-        pairs, lambda p, i: F.shiftright(m, i).bitwiseAND(F.lit(1)) == 1))
+        pairs, lambda p, i: F.pmod(F.floor(m / F.pow(F.lit(2), i)), F.lit(2)) == 1))
 
 
 def shadowed_rules(rules: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, path_exists, touch
-from .stats import (attribute_stats, best_split, empty_path, node_summary,
-                    value_class_counts)
+from ..functions.entropy import entropy_from_sums, plogp
+from .stats import RATIO_DIGITS, empty_path, unpivot_features
 
 #: Largest number of open nodes whose split table is broadcast to the row join;
 #: above it the join is left to adaptive execution (shuffle, skew splitting).
@@ -68,7 +68,7 @@ class _LevelStore:
 
     def save(self, level: int, part: str, df: DataFrame) -> DataFrame:
         if not self.state_dir:
-            return cut_lineage(df)
+            return cut_lineage(df, f"tree-level{level}-{part}")
         path = self._path(level, part)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -94,24 +94,65 @@ def collapse_rows(rows: DataFrame, keys: Sequence[str], features: str = "feature
                 .withColumn("path", empty_path()))
 
 
+#: Pseudo attribute whose single branch carries a node's class totals, so that
+#: class and attribute statistics come out of the same aggregations.
+NODE_ATTR = -1
+
+
 def _level_nodes(open_rows: DataFrame, keys: list[str], depth: int,
                  candidates: Sequence[int] | None, keep_counts: bool):
+    """Statistics and split decision of every open node, in four shuffles.
+
+    counts (partial + final aggregate over the rows) -> branches -> attributes
+    -> one window over each node's attributes (a handful of rows) and a
+    grouped ``max_by`` that picks the split.
+    """
     node_cols = [*keys, "path"]
-    cls = open_rows.groupBy(*node_cols, "label").agg(F.sum("w").cast("long").alias("n"))
-    summary = node_summary(cls, node_cols)
-    counts = value_class_counts(open_rows, keys, "path", weight="w", candidates=candidates,
-                                sentinel=keep_counts)
-    stats = attribute_stats(counts, node_cols, node_entropy=summary)
-    best = best_split(stats, node_cols).select(*node_cols, "split_attr")
-    nodes = (summary.join(best, node_cols, "left")
-                    .withColumn("split_attr",
-                                F.when(F.col("classes") > 1, F.col("split_attr"))
-                                 .cast("int"))
-                    .withColumn("pure", F.col("classes") == 1)
-                    .withColumn("depth", F.lit(depth).cast("int"))
-                    .select(*keys, "path", "depth", "rows", "classes", "entropy", "prediction",
-                            "split_attr", "pure"))
-    return nodes, (counts if keep_counts else None)
+    cells = unpivot_features(open_rows, keys, "path",
+                             weight="w", candidates=candidates, sentinel=keep_counts)
+    node_cells = open_rows.select(*keys, "path", F.lit(NODE_ATTR).alias("attr"),
+                                  F.lit("").alias("value"), "label", "w")
+    counts = (cells.unionByName(node_cells)
+                   .groupBy(*node_cols, "attr", "value", "label")
+                   .agg(F.sum("w").cast("long").alias("n")))
+    if keep_counts:
+        counts = cut_lineage(counts, "tree-counts")
+    branches = counts.groupBy(*node_cols, "attr", "value").agg(
+        F.sum("n").alias("nv"), F.sum(plogp("n")).alias("s"),
+        F.count(F.lit(1)).alias("k"),
+        F.min_by("label", F.struct((-F.col("n")).alias("m"), F.col("label").alias("l"))).alias("top"))
+    attrs = branches.groupBy(*node_cols, "attr").agg(
+        F.sum("nv").alias("t"),
+        F.sum(plogp("nv") - F.col("s")).alias("_cond"),
+        F.sum(plogp("nv")).alias("_split"),
+        F.count(F.lit(1)).alias("n_values"),
+        F.max("k").alias("k"), F.max("top").alias("top"))
+    t = F.col("t").cast("double")
+    attrs = (attrs.withColumn("cond", F.greatest(F.col("_cond") / t, F.lit(0.0)))
+                  .withColumn("split", F.when(F.col("n_values") <= 1, F.lit(0.0))
+                                        .otherwise(entropy_from_sums("t", "_split"))))
+    node = Window.partitionBy(*node_cols)
+    is_node = F.col("attr") == NODE_ATTR
+    attrs = attrs.withColumn("_h", F.max(F.when(is_node, F.col("cond"))).over(node))
+    ratio = F.greatest(F.col("_h") - F.col("cond"), F.lit(0.0)) / F.col("split")
+    candidate = (F.col("attr") >= 0) & (F.col("n_values") >= 2)
+    key = F.when(candidate, F.struct(F.round(ratio, RATIO_DIGITS).alias("r"),
+                                     F.col("attr").alias("a")))
+    nodes = (attrs.groupBy(*node_cols)
+                  .agg(F.max(F.when(is_node, F.col("t"))).cast("long").alias("rows"),
+                       F.max(F.when(is_node, F.col("k"))).cast("int").alias("classes"),
+                       F.max(F.when(is_node, F.col("cond"))).alias("entropy"),
+                       F.max(F.when(is_node, F.col("top"))).alias("prediction"),
+                       F.max_by(F.when(candidate, F.col("attr")), key).alias("split_attr"))
+                  .withColumn("entropy", F.when(F.col("classes") <= 1, F.lit(0.0))
+                                          .otherwise(F.col("entropy")))
+                  .withColumn("split_attr", F.when(F.col("classes") > 1, F.col("split_attr"))
+                                             .cast("int"))
+                  .withColumn("pure", F.col("classes") == 1)
+                  .withColumn("depth", F.lit(depth).cast("int"))
+                  .select(*keys, "path", "depth", "rows", "classes", "entropy", "prediction",
+                          "split_attr", "pure"))
+    return nodes, (counts.filter(F.col("attr") >= 0) if keep_counts else None)
 
 
 def _expand(open_rows: DataFrame, splits: DataFrame, keys: list[str], n_splits: int,
@@ -163,7 +204,7 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
         nodes = store.save(level, "nodes", nodes)
         node_parts.append(nodes)
         if counts is not None:
-            count_parts.append(store.save(level, "counts", counts))
+            count_parts.append(store.save(level, "counts", counts) if store.state_dir else counts)
         splits = nodes.filter(F.col("split_attr").isNotNull()).select(*keys, "path", "split_attr")
         n_splits = splits.count()
         if n_splits == 0 or (max_depth is not None and level >= max_depth):
