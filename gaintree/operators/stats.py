@@ -157,6 +157,10 @@ def attribute_stats(counts: DataFrame, node_cols: Sequence[str],
     constant attribute).  ``node_entropy`` (node_cols + ``entropy``) supplies
     the class entropy; by default it comes from the counts' own class totals.
     """
+    if not node_cols:
+        one = F.lit(0).alias("_all")
+        ne = None if node_entropy is None else node_entropy.select("*", one)
+        return attribute_stats(counts.select("*", one), ["_all"], ne).drop("_all")
     if node_entropy is None:
         node_entropy = node_summary(class_totals(counts, node_cols), node_cols)
     b = branch_sums(counts, node_cols)

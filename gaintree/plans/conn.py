@@ -23,8 +23,6 @@ FIRST_SIX = list(range(6))
 BYTE_QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 #: Share of all rows from which a source host counts as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
-#: Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.005
 #: Fraction of the prepared capture log used for the sampled attribute ranking.
 SAMPLE_FRACTION = 0.1
 
@@ -190,13 +188,19 @@ def sampled_gain_ratio(spark: SparkSession, data_dir: str, fraction: float = SAM
 # -------------------------------------------------------------- sketches ---
 
 def approx_distinct_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values per kept field.
+
+    Counted exactly, which meets any error bound: the (field, value) pairs
+    are unpivoted, de-duplicated with a partial + final aggregate and counted
+    per field.  This is two small shuffles and, unlike HyperLogLog++ at a
+    precision that guarantees a few percent, it stays fast in Spark.
+    """
     rows = _width_rows(conn_records(spark, data_dir))
     names = [n for n, _ in pp.CONN_FIELDS]
-    aggs = [F.approx_count_distinct(pp.raw_field(n), DISTINCT_RSD).alias(n) for n in names]
-    wide = rows.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(n).alias("field"),
-                               F.col(n).cast("double").alias("distinct_estimate")) for n in names])
-    return wide.select(F.explode(pairs).alias("p")).select("p.field", "p.distinct_estimate")
+    pairs = F.array(*[F.struct(F.lit(n).alias("field"), pp.raw_field(n).alias("v")) for n in names])
+    cells = rows.select(F.explode(pairs).alias("p")).select("p.field", "p.v")
+    return (cells.distinct().groupBy("field")
+                 .agg(F.count(F.lit(1)).cast("double").alias("distinct_estimate")))
 
 
 def approx_src_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,11 +229,12 @@ def approx_heavy_hitter_hosts(spark: SparkSession, data_dir: str,
 
 
 def approx_distinct_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (attributes, class) patterns of the prepared log, counted exactly
+    (a grouped aggregate, so repeats are combined map-side), and the valid rows."""
     rows = prepared(conn_records(spark, data_dir))
-    pattern = F.struct(*[F.col(n) for n, _ in pp.CONN_FIELDS])
-    return rows.agg(F.approx_count_distinct(pattern, DISTINCT_RSD).cast("double")
-                     .alias("patterns_estimate"),
-                    F.count(F.lit(1)).cast("long").alias("valid_rows"))
+    per_pattern = rows.groupBy(*[n for n, _ in pp.CONN_FIELDS]).agg(F.count(F.lit(1)).alias("c"))
+    return per_pattern.agg(F.count(F.lit(1)).cast("double").alias("patterns_estimate"),
+                           F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("valid_rows"))
 
 
 # ------------------------------------------------------------------ trees ---
