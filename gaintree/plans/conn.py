@@ -141,7 +141,10 @@ def dedupe_conn_records(spark: SparkSession, data_dir: str) -> DataFrame:
     is combined map-side rather than gathered in one task.
     """
     df = conn_records(spark, data_dir)
-    first = F.min_by(F.struct("sensor", "src_host", "captured_at", "line"), "ingested_at")
+    # rows tied on (record_id, ingested_at) are copies; the remaining columns only
+    # make the choice deterministic should a tied pair ever differ
+    order = F.struct("ingested_at", "line", "captured_at", "sensor", "src_host")
+    first = F.min_by(F.struct("sensor", "src_host", "captured_at", "line"), order)
     return (df.groupBy("record_id")
               .agg(first.alias("_f"), F.min("ingested_at").alias("first_ingested_at"),
                    F.count(F.lit(1)).cast("long").alias("deliveries"))
