@@ -27,6 +27,15 @@ def line_tokens(line: Column | str, strip: bool = False) -> Column:
     return strip_token_parentheses(toks) if strip else toks
 
 
+def with_tokens(df: DataFrame, toks: Column) -> DataFrame:
+    """Attach a token array as ``_tokens`` through a one-element ``explode``.
+
+    Filters on the tokens cannot be pushed below a Generate, so the regular
+    expression runs once per line instead of once per reference.
+    """
+    return df.select("*", F.explode(F.array(toks)).alias("_tokens"))
+
+
 def parse_labeled(df: DataFrame, line_col: str = "line", strip: bool = False,
                   keep_tokens: bool = False) -> DataFrame:
     """Add ``features`` (all tokens but the last) and ``label`` (the last token).
@@ -35,7 +44,7 @@ def parse_labeled(df: DataFrame, line_col: str = "line", strip: bool = False,
     parentheses are removed from every token first.
     """
     toks = line_tokens(line_col, strip)
-    out = (df.withColumn("_tokens", toks)
+    out = (with_tokens(df, toks)
              .filter(F.size("_tokens") > 0)
              .withColumn("features", F.slice("_tokens", 1, F.greatest(F.size("_tokens") - 1, F.lit(0))))
              .withColumn("label", F.element_at("_tokens", -1)))
@@ -55,7 +64,7 @@ def usable_rows(df: DataFrame, line_col: str = "line", set_col: str = "set_name"
                 widths: Mapping[str, int] = EXPECTED_WIDTHS) -> DataFrame:
     """Rows with parentheses removed whose token count is their data set's width."""
     toks = line_tokens(line_col, strip=True)
-    return (df.withColumn("_tokens", toks)
+    return (with_tokens(df, toks)
               .filter(F.size("_tokens") == width_expr(set_col, widths))
               .withColumn("features", F.slice("_tokens", 1, F.greatest(F.size("_tokens") - 1, F.lit(0))))
               .withColumn("label", F.element_at("_tokens", -1))

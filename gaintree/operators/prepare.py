@@ -58,8 +58,15 @@ _FIELDS = "_fields"
 # ---------------------------------------------------------------- reading ---
 
 def with_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Attach the comma-split fields of the raw line as a hidden array column."""
-    return df.withColumn(_FIELDS, comma_fields(line_col))
+    """Attach the comma-split fields of the raw line as a hidden array column.
+
+    The split comes out of a one-element ``explode`` (a Generate node) rather
+    than a projection: the validity filter references the fields a dozen
+    times, and a filter pushed below a projection would inline the alias and
+    split the line once per reference.  Filters cannot cross a Generate, so
+    each line is split exactly once.
+    """
+    return df.select("*", F.explode(F.array(comma_fields(line_col))).alias(_FIELDS))
 
 
 def has_width(fields: Column | str = _FIELDS, width: int = CONN_WIDTH) -> Column:
@@ -238,7 +245,7 @@ def prepare_labeled(raw: DataFrame) -> DataFrame:
     return binarize_label(raw, "label")
 
 
-def prepare_discretized(raw: DataFrame, overlap: str = "all") -> DataFrame:
+def prepare_discretized(raw: DataFrame, overlap: str = "all", strict: bool = True) -> DataFrame:
     """Second preparation job: binary label, text login flag, binned count,
     binned bytes and numeric land flag, in that order.
 
@@ -247,9 +254,9 @@ def prepare_discretized(raw: DataFrame, overlap: str = "all") -> DataFrame:
     """
     out = binarize_label(raw, "label")
     out = recode_string_flag(out, "logged_in")
-    out = bin_closed_ranges(out, "conn_count", COUNT_BINS, overlap)
-    out = bin_with_fallback(out, "src_bytes", BYTE_BINS, BYTE_FALLBACK, overlap)
-    out = recode_zero_flag(out, "land")
+    out = bin_closed_ranges(out, "conn_count", COUNT_BINS, overlap, strict=strict)
+    out = bin_with_fallback(out, "src_bytes", BYTE_BINS, BYTE_FALLBACK, overlap, strict=strict)
+    out = recode_zero_flag(out, "land", strict=strict)
     return out
 
 
@@ -257,7 +264,8 @@ def prepared_conn(df: DataFrame, keep: Sequence[str] = ("record_id",), overlap:
                   line_col: str = "line") -> DataFrame:
     """Valid rows of a capture table as prepared records (fields in training order)."""
     rows = select_fields(valid_rows(df, line_col), keep)
-    prepared = prepare_discretized(rows, overlap)
+    # the integer fields were validated above, so the per-value checks can be skipped
+    prepared = prepare_discretized(rows, overlap, strict=False)
     return prepared.select(*keep, *[n for n, _ in CONN_FIELDS])
 
 

@@ -31,16 +31,22 @@ def _index_ok(t: Column) -> Column:
     return t.rlike(DIGITS_PATTERN) & t.try_cast("int").isNotNull()
 
 
+def reason_of(toks: Column) -> Column:
+    """Why a tokenized line is not a usable rule (null when it is one)."""
+    n = F.size(toks)
+    return (F.when(n == 0, F.lit("blank"))
+             .when(n % 2 == 0, F.lit("even"))
+             .when(~F.forall(_index_tokens(toks), lambda t: t.rlike(DIGITS_PATTERN)),
+                   F.lit("index"))
+             .when(~F.forall(_index_tokens(toks), _index_ok), F.lit("index")))
+
+
 def with_rule_tokens(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Tokenize rule lines and add ``_tokens`` and ``rule_reason`` (null for a usable rule)."""
     toks = tokens(line_col)
-    n = F.size(toks)
-    reason = (F.when(n == 0, F.lit("blank"))
-               .when(n % 2 == 0, F.lit("even"))
-               .when(~F.forall(_index_tokens(toks), lambda t: t.rlike(DIGITS_PATTERN)),
-                     F.lit("index"))
-               .when(~F.forall(_index_tokens(toks), _index_ok), F.lit("index")))
-    return df.withColumn("_tokens", toks).withColumn("rule_reason", reason)
+    reason = reason_of(F.col("_tokens"))
+    return (df.select("*", F.explode(F.array(toks)).alias("_tokens"))
+              .withColumn("rule_reason", reason))
 
 
 def rule_line_defects(df: DataFrame, keep=("model", "file_name", "line_no", "line"),

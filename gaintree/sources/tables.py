@@ -25,12 +25,25 @@ SCHEMAS = {
 }
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A large table arrives in many splits and is returned unchanged; a small
+    file with a single row group would otherwise run every row-local step
+    (parsing, validation, binning) in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of a data folder with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return spread_small_scan(reader.parquet(table_path(data_dir, name)))
 
 
 def conn_records(spark: SparkSession, data_dir: str) -> DataFrame:
