@@ -11,8 +11,8 @@ Plan (no cross join, no row id, repeats kept):
   at them; contradictory rules (one attribute, two values) never match and
   are dropped, and rules sharing shape and key keep only the latest;
 * the distinct feature vectors of the records meet the distinct shapes of
-  their model (a fan-out bounded by the model's shapes, broadcast behind a
-  size check), project their key, and equi-join the rules on
+  their model (a fan-out bounded by the model's shapes, shipped to the tasks
+  behind a size check), project their key, and equi-join the rules on
   ``(model, shape, key)``;
 * the winning rule per distinct vector is joined back to the records on
   ``(model, features)``; adaptive execution turns that join into a broadcast
@@ -26,7 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of (model, shape) pairs sent to every task with the records.
+#: Largest number of (model, shape) pairs shipped to every task inside the plan.
+SHAPE_LITERAL_LIMIT = 5_000
+#: Largest number of (model, shape) pairs broadcast to the records' join.
 SHAPE_BROADCAST_LIMIT = 100_000
 
 
@@ -45,16 +47,42 @@ def rule_shapes(rules: DataFrame) -> DataFrame:
                      F.col("_w.prediction").alias("prediction"), "n_rules"))
 
 
+def _shape_fanout(vectors: DataFrame, shapes: DataFrame, features: str) -> DataFrame:
+    """Each distinct vector with every shape of its model.
+
+    The shapes are model metadata; when their number is within
+    :data:`SHAPE_LITERAL_LIMIT` they are shipped to every task inside the
+    expression (like a broadcast) and expanded with a generator, so no join
+    is planned.  Larger rule sets go through an equi-join on the model.
+    """
+    n_shapes = shapes.count()
+    if n_shapes > SHAPE_LITERAL_LIMIT:
+        side = F.broadcast(shapes) if n_shapes <= SHAPE_BROADCAST_LIMIT else shapes
+        return vectors.join(side, "model")
+    per_model: dict[str, list[list[int]]] = {}
+    for row in shapes.collect():
+        per_model.setdefault(row["model"], []).append(list(row["shape"]))
+    if not per_model:
+        return vectors.select("model", features, F.lit(None).cast("array<int>").alias("shape")
+                              ).filter(F.lit(False))
+    entries = []
+    for model, model_shapes in per_model.items():
+        entries.append(F.lit(model))
+        entries.append(F.array(*[F.array(*[F.lit(int(i)) for i in shape]).cast("array<int>")
+                                 for shape in model_shapes]))
+    table = F.create_map(*entries)
+    return vectors.select("model", features,
+                          F.explode(F.try_element_at(table, F.col("model"))).alias("shape"))
+
+
 def decide(vectors: DataFrame, rules: DataFrame, features: str = "features") -> DataFrame:
     """Winning rule per distinct ``(model, features)``: rule_id, prediction, matches."""
     shaped = rule_shapes(rules)
     shapes = shaped.select("model", "shape").distinct()
-    if shapes.count() <= SHAPE_BROADCAST_LIMIT:
-        shapes = F.broadcast(shapes)
     feats = F.col(features)
-    probes = (vectors.join(shapes, "model")
-                     .filter(F.forall("shape", lambda i: i < F.size(feats)))
-                     .withColumn("key", F.transform("shape", lambda i: F.get(feats, i))))
+    probes = (_shape_fanout(vectors, shapes, features)
+              .filter(F.forall("shape", lambda i: i < F.size(feats)))
+              .withColumn("key", F.transform("shape", lambda i: F.get(feats, i))))
     hits = probes.join(shaped, ["model", "shape", "key"])
     return (hits.groupBy("model", features)
                 .agg(F.max_by(F.struct("rule_id", "prediction"), "rule_id").alias("_w"),

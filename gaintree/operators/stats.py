@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.entropy import entropy_from_sums, plogp, rounded_ratio
@@ -156,11 +156,10 @@ def attribute_stats(counts: DataFrame, node_cols: Sequence[str],
     ``gain`` is clamped at 0; ``gain_ratio`` is null when ``split_info`` is 0 (a
     constant attribute).  ``node_entropy`` (node_cols + ``entropy``) supplies
     the class entropy; by default it comes from the counts' own class totals.
+    The node entropy reaches its attributes through a union and a window over
+    the node's few attribute rows, so no join is planned, not even for a
+    single node.
     """
-    if not node_cols:
-        one = F.lit(0).alias("_all")
-        ne = None if node_entropy is None else node_entropy.select("*", one)
-        return attribute_stats(counts.select("*", one), ["_all"], ne).drop("_all")
     if node_entropy is None:
         node_entropy = node_summary(class_totals(counts, node_cols), node_cols)
     b = branch_sums(counts, node_cols)
@@ -174,13 +173,19 @@ def attribute_stats(counts: DataFrame, node_cols: Sequence[str],
           .withColumn("split_info",
                       F.when(F.col("n_values") <= 1, F.lit(0.0))
                        .otherwise(entropy_from_sums("t", "_split")))
-          .drop("_cond", "_split"))
-    e = node_entropy.select(*node_cols, "entropy")
-    a = a.join(e, list(node_cols), "left")
+          .drop("_cond", "_split")
+          .withColumn("_node_h", F.lit(None).cast("double")))
+    e = node_entropy.select(*node_cols, F.lit(None).cast("int").alias("attr"),
+                            F.col("entropy").cast("double").alias("_node_h"))
+    node = Window.partitionBy(*node_cols) if node_cols else Window.partitionBy()
+    both = (a.unionByName(e, allowMissingColumns=True)
+             .withColumn("entropy", F.max("_node_h").over(node))
+             .filter(F.col("attr").isNotNull())
+             .drop("_node_h"))
     gain = F.greatest(F.col("entropy") - F.col("cond_entropy"), F.lit(0.0))
-    return (a.withColumn("gain", gain)
-             .withColumn("gain_ratio", F.when(F.col("split_info") > 0,
-                                              F.col("gain") / F.col("split_info"))))
+    return (both.withColumn("gain", gain)
+                .withColumn("gain_ratio", F.when(F.col("split_info") > 0,
+                                                 F.col("gain") / F.col("split_info"))))
 
 
 def best_split(stats: DataFrame, node_cols: Sequence[str], digits: int = RATIO_DIGITS) -> DataFrame:
