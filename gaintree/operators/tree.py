@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,16 @@ class _LevelStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep(self, level: int, part: str, df: DataFrame) -> DataFrame:
+        """Keep a small per-level table: committed with the state, else persisted.
+
+        A persisted node table depends only on the level's written rows, so a
+        lost executor recomputes one level, never the whole tree.
+        """
+        if self.state_dir:
+            return self.save(level, part, df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def load(self, level: int, part: str) -> DataFrame:
         return self.spark.read.parquet(self._path(level, part))
 
@@ -201,7 +212,7 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
 
     while open_rows is not None:
         nodes, counts = _level_nodes(open_rows, keys, level, candidates, keep_counts)
-        nodes = store.save(level, "nodes", nodes)
+        nodes = store.keep(level, "nodes", nodes)
         node_parts.append(nodes)
         if counts is not None:
             count_parts.append(store.save(level, "counts", counts) if store.state_dir else counts)
