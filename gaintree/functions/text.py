@@ -58,3 +58,13 @@ def comma_fields(line: Column | str) -> Column:
 def field(fields: Column | str, position: int) -> Column:
     """0-based field of a split line (null beyond its end)."""
     return F.get(col_of(fields), position)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / 86400).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour holding an instant, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col_of(ts)) / 3600) * 3600)

@@ -41,13 +41,15 @@ def parse_labeled(df: DataFrame, line_col: str = "line", strip: bool = False,
     """Add ``features`` (all tokens but the last) and ``label`` (the last token).
 
     Blank lines are dropped; no width check is made.  With ``strip`` the
-    parentheses are removed from every token first.
+    parentheses are then removed from every token (a line of parentheses
+    only is kept, with no features and a null label).
     """
-    toks = line_tokens(line_col, strip)
-    out = (with_tokens(df, toks)
-             .filter(F.size("_tokens") > 0)
-             .withColumn("features", F.slice("_tokens", 1, F.greatest(F.size("_tokens") - 1, F.lit(0))))
-             .withColumn("label", F.element_at("_tokens", -1)))
+    out = with_tokens(df, tokens(line_col)).filter(F.size("_tokens") > 0)
+    if strip:
+        out = out.withColumn("_tokens", strip_token_parentheses("_tokens"))
+    out = (out.withColumn("features", F.slice("_tokens", 1, F.greatest(F.size("_tokens") - 1,
+                                                                        F.lit(0))))
+              .withColumn("label", F.try_element_at("_tokens", F.lit(-1))))
     return out if keep_tokens else out.drop("_tokens")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import as_int64
+from ..functions.text import utc_date
 from ..operators import prepare as pp
 from ..operators import score as sc
 from ..operators import stats as st
@@ -172,7 +173,7 @@ def conn_attribute_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def gain_ratio_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training_rows(conn_records(spark, data_dir), keep=("record_id", "captured_at"))
     rows = rows.filter(F.col("captured_at").isNotNull()).withColumn(
-        "day", F.to_date(F.col("captured_at")))
+        "day", utc_date("captured_at"))
     counts = st.value_class_counts(rows, ["day"], sentinel=False)
     stats = st.attribute_stats(counts, ["day"])
     return stats.select("day", "attr", F.col("t").alias("rows"), "gain_ratio")

@@ -48,3 +48,13 @@ def test_matches_sql(spark, sf001, name):
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     query, sql = CASES[name]
     assert_same_rows(rows_of(query(spark, odd_dir)), duck(sql, odd_dir))
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = rows_of(conn.gain_ratio_by_day(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(rows, duck(conn_sql.GAIN_RATIO_BY_DAY_SQL, sf001))
