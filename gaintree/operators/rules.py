@@ -156,3 +156,18 @@ def shadowed_rules(rules: DataFrame) -> DataFrame:
     hits = hits_short.unionByName(hits_long).unionByName(hits_empty)
     return (hits.groupBy("model", "rule_id")
                 .agg(F.min("s_id").cast("long").alias("shadowed_by")))
+
+
+def shape_profile(rules: DataFrame) -> DataFrame:
+    """Distinct attribute sets (shapes) per model and how many usable rules have each.
+
+    The number of shapes bounds the fan-out of shape-keyed scoring.  A rule
+    that tests one attribute against two values can never match and is left out.
+    """
+    pairs = F.sort_array(F.array_distinct(F.col("conditions")))
+    attrs = pairs["attr"]
+    return (rules.select("model", attrs.alias("_a"))
+                 .filter(F.size(F.array_distinct("_a")) == F.size("_a"))
+                 .groupBy("model", F.array_join(F.transform("_a", lambda a: a.cast("string")), " ")
+                          .alias("shape"))
+                 .agg(F.count(F.lit(1)).cast("long").alias("rules")))

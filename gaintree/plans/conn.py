@@ -298,3 +298,17 @@ def train_score_conn(spark: SparkSession, data_dir: str) -> DataFrame:
     out = train.join(size, how="inner").join(acc, how="inner")
     return out.select("train_rows", "nodes", "rules", "test_rows", "correct", "unmatched",
                       sc.percent("correct", "test_rows").alias("accuracy_pct"))
+
+
+def sensor_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each sensor's own tree on the holdout rows of the same sensor.
+
+    All sensors' trees grow side by side; holdout rows of a sensor without a
+    tree, or outside every leaf, count as unmatched.
+    """
+    model = fit_conn_tree(spark, data_dir, keys=("sensor",))
+    rows = training_rows(conn_holdout(spark, data_dir), keep=("record_id", "sensor"))
+    scored = score_with_tree(rows.filter(F.col("sensor").isNotNull()), model)
+    acc = sc.accuracy(scored, ["sensor"])
+    return acc.select("sensor", F.col("total").alias("test_rows"), "correct", "unmatched",
+                      "accuracy_pct")

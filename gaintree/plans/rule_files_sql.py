@@ -42,3 +42,11 @@ SELECT a.model, a.rule_id, min(b.rule_id) AS shadowed_by
 FROM s a JOIN s b ON a.model = b.model AND b.rule_id > a.rule_id AND list_has_all(a.cs, b.cs)
 GROUP BY a.model, a.rule_id
 """
+
+RULE_SHAPE_PROFILE_SQL = _RULES + """,
+s AS (SELECT model, list_transform(list_sort(list_distinct(conditions)), lambda c: c.attr) AS a
+      FROM rules)
+SELECT model, array_to_string(list_transform(a, lambda x: CAST(x AS VARCHAR)), ' ') AS shape,
+       count(*) AS rules
+FROM s WHERE len(list_distinct(a)) = len(a) GROUP BY ALL
+"""

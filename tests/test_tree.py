@@ -168,3 +168,25 @@ def test_resume_after_interrupted_run(spark, tmp_path):
     tr.fit_tree(base, ["set_name"], state_dir=state)
     again = tr.fit_tree(base.filter(F.lit(False)), ["set_name"], state_dir=state)
     assert again.nodes.count() == 8
+
+
+def test_sensor_trees_match_brute_force(spark, sf0001):
+    train = defaultdict(list)
+    for r in conn.training_rows(conn.conn_records(spark, sf0001),
+                                keep=("record_id", "sensor")).collect():
+        if r["sensor"] is not None:
+            train[r["sensor"]].append((tuple(r["features"]), r["label"]))
+    trees = {s: brute_tree.grow(rs) for s, rs in train.items()}
+    expected = defaultdict(lambda: [0, 0, 0])
+    for r in conn.training_rows(conn.conn_holdout(spark, sf0001),
+                                keep=("record_id", "sensor")).collect():
+        if r["sensor"] is None:
+            continue
+        pred = brute_tree.predict(trees[r["sensor"]], r["features"]) if r["sensor"] in trees else None
+        e = expected[r["sensor"]]
+        e[0] += 1
+        e[1] += pred == r["label"]
+        e[2] += pred is None
+    got = {r["sensor"]: [r["test_rows"], r["correct"], r["unmatched"]]
+           for r in conn.sensor_tree_accuracy(spark, sf0001).collect()}
+    assert got == dict(expected)
