@@ -190,3 +190,18 @@ def test_sensor_trees_match_brute_force(spark, sf0001):
     got = {r["sensor"]: [r["test_rows"], r["correct"], r["unmatched"]]
            for r in conn.sensor_tree_accuracy(spark, sf0001).collect()}
     assert got == dict(expected)
+
+
+def test_trees_on_odd_rows_match_brute_force(spark, odd_dir):
+    rows = defaultdict(list)
+    for r in labeled.training_rows(spark, odd_dir).collect():
+        rows[r["set_name"]].append((tuple(r["features"]), r["label"]))
+    got = defaultdict(list)
+    for r in labeled.train_rules(spark, odd_dir).orderBy("set_name", "rule_id").collect():
+        got[r["set_name"]].append(r["rule_line"])
+    for set_name, rs in rows.items():
+        assert got[set_name] == brute_tree.rule_lines(brute_tree.grow(rs)), set_name
+    conn_rows = [(tuple(r["features"]), r["label"])
+                 for r in conn.training_rows(conn.conn_records(spark, odd_dir)).collect()]
+    got_conn = [r["rule_line"] for r in conn.train_conn_rules(spark, odd_dir).orderBy("rule_id").collect()]
+    assert got_conn == brute_tree.rule_lines(brute_tree.grow(conn_rows))
