@@ -105,3 +105,16 @@ def strip_parentheses_lines(df: DataFrame, line_col: str = "line",
 def to_text_line(features: str = "features", label: str = "label", sep: str = " ") -> Column:
     """A labeled record as one text line, label last."""
     return F.array_join(F.array_append(F.col(features), F.col(label)), sep)
+
+
+def strip_parentheses(df: DataFrame, cols) -> DataFrame:
+    """Remove '(' and ')' from string columns and from the tokens of array columns."""
+    out = df
+    for name in cols:
+        dtype = dict(df.dtypes)[name]
+        if dtype.startswith("array"):
+            out = out.withColumn(name, F.transform(F.col(name),
+                                                   lambda t: F.translate(t, PARENTHESES, "")))
+        else:
+            out = out.withColumn(name, F.translate(F.col(name), PARENTHESES, ""))
+    return out

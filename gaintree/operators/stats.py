@@ -52,6 +52,12 @@ def path_holds(path_col: str = "path", features: str = "features") -> Column:
                                          F.lit(False)))
 
 
+def filter_by_path(rows: DataFrame, path: Sequence[tuple[int, str]],
+                   features: str = "features") -> DataFrame:
+    """Rows that meet every equality of a node's path; the empty path keeps all rows."""
+    return rows.filter(path_filter(path, features))
+
+
 def unpivot_features(rows: DataFrame, keys: Sequence[str], path_col: str | None = None,
                      features: str = "features", label: str = "label",
                      weight: str | None = None, candidates: Sequence[int] | None = None,
@@ -219,3 +225,41 @@ def sorted_count_lines(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame
     w = Window.partitionBy(*node_cols).orderBy(key)
     return counts.select(*node_cols, F.row_number().over(w).cast("int").alias("line_no"),
                          F.concat_ws(" ", key, F.col("n").cast("string")).alias("line"))
+
+
+# ------------------------------------- per-statistic views of the same sums ---
+
+def class_distribution(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Class totals of every node: (node, label, n)."""
+    return class_totals(counts, node_cols)
+
+
+def node_entropy(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Class entropy of every node, in bits: (node, rows, entropy)."""
+    return node_summary(class_totals(counts, node_cols), node_cols).select(
+        *node_cols, "rows", "entropy")
+
+
+def conditional_entropy(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Branch entropies weighted by branch size: (node, attr, cond_entropy)."""
+    return attribute_stats(counts, node_cols).select(*node_cols, "attr", "cond_entropy")
+
+
+def information_gain(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Class entropy minus conditional entropy, clamped at 0: (node, attr, gain)."""
+    return attribute_stats(counts, node_cols).select(*node_cols, "attr", "gain")
+
+
+def split_information(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Entropy of the branch sizes: (node, attr, split_info)."""
+    return attribute_stats(counts, node_cols).select(*node_cols, "attr", "split_info")
+
+
+def gain_ratio(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Gain over split information, null for a constant attribute: (node, attr, gain_ratio)."""
+    return attribute_stats(counts, node_cols).select(*node_cols, "attr", "gain_ratio")
+
+
+def sort_counts(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
+    """Count lines in export order (text order of ``attr value label``), numbered per node."""
+    return sorted_count_lines(counts, node_cols)

@@ -176,6 +176,19 @@ def _expand(open_rows: DataFrame, splits: DataFrame, keys: list[str], n_splits:
                      .drop("split_attr"))
 
 
+def expand_nodes(rows: DataFrame, splits: DataFrame, keys: Sequence[str] = (),
+                 broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
+    """Route the rows of split nodes to their children.
+
+    ``rows`` carry ``keys``, ``path`` and ``features``; ``splits`` holds
+    ``keys``, ``path`` and the chosen ``split_attr``.  Each row's path grows by
+    ``(split_attr, its value)``; rows of nodes without a split drop out.  The
+    split table is broadcast when its row count is within ``broadcast_limit``.
+    """
+    n_splits = splits.count()
+    return _expand(rows, splits, list(keys), n_splits, broadcast_limit)
+
+
 def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "features",
              label: str = "label", weight: str | None = None,
              candidates: Sequence[int] | None = None, max_depth: int | None = None,
