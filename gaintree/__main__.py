@@ -17,6 +17,11 @@ JOBS = {
     "score": lambda s, a: jobs.score_job(s, a.data, a.out),
     "train-score-conn": lambda s, a: jobs.train_score_conn_job(s, a.data, a.out, a.state),
     "dedupe": lambda s, a: jobs.dedupe_job(s, a.data, a.out),
+    "train-conn": lambda s, a: jobs.train_conn_job(s, a.data, a.out, a.state),
+    "train-conn-six": lambda s, a: jobs.train_conn_job(s, a.data, a.out, a.state,
+                                                       candidates=range(6)),
+    "train-conn-by-sensor": lambda s, a: jobs.train_conn_job(s, a.data, a.out, a.state,
+                                                             by_sensor=True),
 }
 
 

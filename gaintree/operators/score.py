@@ -55,12 +55,13 @@ def _shape_fanout(vectors: DataFrame, shapes: DataFrame, features: str) -> DataF
     expression (like a broadcast) and expanded with a generator, so no join
     is planned.  Larger rule sets go through an equi-join on the model.
     """
-    n_shapes = shapes.count()
-    if n_shapes > SHAPE_LITERAL_LIMIT:
+    sample = shapes.limit(SHAPE_LITERAL_LIMIT + 1).collect()
+    if len(sample) > SHAPE_LITERAL_LIMIT:
+        n_shapes = shapes.count()
         side = F.broadcast(shapes) if n_shapes <= SHAPE_BROADCAST_LIMIT else shapes
         return vectors.join(side, "model")
     per_model: dict[str, list[list[int]]] = {}
-    for row in shapes.collect():
+    for row in sample:
         per_model.setdefault(row["model"], []).append(list(row["shape"]))
     if not per_model:
         return vectors.select("model", features, F.lit(None).cast("array<int>").alias("shape")

@@ -107,6 +107,22 @@ def train_score_conn_job(spark: SparkSession, data_dir: str, out_dir: str,
     return row["s"]
 
 
+def train_conn_job(spark: SparkSession, data_dir: str, out_dir: str, state_dir: str,
+                   candidates=None, by_sensor: bool = False) -> dict:
+    """Train on the prepared capture log and write the rule file (one per sensor
+    with ``by_sensor``); rejected lines go to ``quarantine``."""
+    checked = pp.with_defect(conn_records(spark, data_dir))
+    checked.filter(F.col("reason").isNotNull()).select(
+        "record_id", "ingested_at", "line", "reason").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "quarantine"))
+    keys = ("sensor",) if by_sensor else ()
+    model = conn.fit_conn_tree(spark, data_dir, candidates=candidates, keys=keys,
+                               state_dir=state_dir)
+    rules = tr.extract_rules(model.nodes, list(keys))
+    tf.write_rules(rules, os.path.join(out_dir, "rules"), keys=list(keys))
+    return {"rules": rules.count()}
+
+
 def dedupe_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write one row per connection record, replacing earlier output."""
     conn.dedupe_conn_records(spark, data_dir).write.mode("overwrite").parquet(

@@ -53,3 +53,14 @@ def test_export_and_end_to_end(spark, sf0001, tmp_path):
     sentence = jobs.train_score_conn_job(spark, sf0001, str(tmp_path / "e2e"),
                                          str(tmp_path / "e2e_state"))
     assert sentence.startswith("Classifier achieved: ")
+
+
+def test_conn_rule_files(spark, sf0001, tmp_path):
+    out = str(tmp_path / "conn")
+    summary = jobs.train_conn_job(spark, sf0001, out, str(tmp_path / "state"))
+    lines = _lines(os.path.join(out, "rules"))
+    assert len(lines) == summary["rules"] > 0 and all(line.startswith(" ") for line in lines)
+    by_sensor = str(tmp_path / "sensor")
+    jobs.train_conn_job(spark, sf0001, by_sensor, str(tmp_path / "state2"), by_sensor=True)
+    folders = [d for d in os.listdir(os.path.join(by_sensor, "rules")) if d.startswith("sensor=")]
+    assert len(folders) > 1
