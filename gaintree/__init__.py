@@ -1,0 +1 @@
+"""Readable classification rules on Spark: preparation, gain-ratio trees, rules and scoring."""

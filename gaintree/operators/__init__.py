@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: preparation, statistics, trees, rules and scoring."""

@@ -27,10 +27,6 @@ RATIO_DIGITS = 9
 PATH_TYPE = "array<struct<attr:int,value:string>>"
 
 
-def _cols(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]
-
-
 # ----------------------------------------------------------- row operators ---
 
 def empty_path() -> Column:
