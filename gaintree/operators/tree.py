@@ -24,6 +24,7 @@ the depth of the tree, never with the number of nodes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,8 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, path_exists, touch
-from ..functions.entropy import entropy_from_sums, plogp
-from .stats import RATIO_DIGITS, empty_path, unpivot_features
+from .stats import RATIO_DIGITS, SENTINEL_VALUE, empty_path
 
 #: Largest number of open nodes whose split table is broadcast to the row join;
 #: above it the join is left to adaptive execution (shuffle, skew splitting).
@@ -110,59 +110,109 @@ def collapse_rows(rows: DataFrame, keys: Sequence[str], features: str = "feature
 NODE_ATTR = -1
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _counts_sql(view: str, keys: list[str], candidates: Sequence[int] | None,
+                keep_counts: bool) -> str:
+    """Counts of every open node, the class-total cell (attr -1) included.
+
+    One pass over the open rows: each row explodes into its unused candidate
+    attributes, the sentinel line when none is left (only when counts are
+    kept) and its class-total cell; a partial + final aggregate sums them.
+    """
+    k = "".join(f"{_q(c)}, " for c in keys)
+    keep = "NOT array_contains(path.attr, c.attr)"
+    if candidates is not None:
+        keep += " AND array_contains(array({}), c.attr)".format(
+            ", ".join(str(int(a)) for a in candidates))
+    unused = (f"filter(transform(features, (v, i) -> named_struct('attr', i, 'value', v)), "
+              f"c -> {keep})")
+    if keep_counts:
+        unused = (f"CASE WHEN size({unused}) = 0 THEN array(named_struct('attr', size(features), "
+                  f"'value', '{SENTINEL_VALUE}')) ELSE {unused} END")
+    cells = f"concat({unused}, array(named_struct('attr', {NODE_ATTR}, 'value', '')))"
+    return f"""
+SELECT {k}path, c.attr AS attr, c.value AS value, label, CAST(sum(w) AS BIGINT) AS n
+FROM (SELECT {k}path, label, w, explode({cells}) AS c FROM {view})
+GROUP BY {k}path, c.attr, c.value, label"""
+
+
+def _nodes_sql(view: str, keys: list[str], depth: int) -> str:
+    """Node statistics and split choice from a counts view, in three aggregates and a window.
+
+    Entropies come from ``sum(n)`` and ``sum(n log2 n)``; the node's class
+    entropy (the conditional entropy of the class-total cell) reaches its
+    attributes through a window over the node's handful of attribute rows.
+    """
+    k = "".join(f"{_q(c)}, " for c in keys)
+    node = f"{k}path"
+    plogp = "CASE WHEN {0} > 0 THEN CAST({0} AS DOUBLE) * log2(CAST({0} AS DOUBLE)) ELSE 0.0 END"
+    return f"""
+WITH branches AS (
+  SELECT {node}, attr, value, sum(n) AS nv, sum({plogp.format('n')}) AS s, count(1) AS k,
+         min_by(label, named_struct('m', -n, 'l', label)) AS top
+  FROM {view} GROUP BY {node}, attr, value
+), attrs AS (
+  SELECT {node}, attr, sum(nv) AS t,
+         greatest(sum({plogp.format('nv')} - s) / CAST(sum(nv) AS DOUBLE), 0.0) AS cond,
+         sum({plogp.format('nv')}) AS split_sum, count(1) AS n_values, max(k) AS k, max(top) AS top
+  FROM branches GROUP BY {node}, attr
+), keyed AS (
+  SELECT *,
+    CASE WHEN attr >= 0 AND n_values >= 2 THEN named_struct(
+      'r', round(greatest(max(CASE WHEN attr = {NODE_ATTR} THEN cond END)
+                          OVER (PARTITION BY {node}) - cond, 0.0)
+                 / greatest(log2(CAST(t AS DOUBLE)) - split_sum / CAST(t AS DOUBLE), 0.0),
+                 {RATIO_DIGITS}),
+      'a', attr) END AS key
+  FROM attrs
+), agg AS (
+  SELECT {node},
+         CAST(max(CASE WHEN attr = {NODE_ATTR} THEN t END) AS BIGINT) AS rows,
+         CAST(max(CASE WHEN attr = {NODE_ATTR} THEN k END) AS INT) AS classes,
+         max(CASE WHEN attr = {NODE_ATTR} THEN cond END) AS entropy,
+         max(CASE WHEN attr = {NODE_ATTR} THEN top END) AS prediction,
+         max_by(key.a, key) AS best
+  FROM keyed GROUP BY {node}
+)
+SELECT {node}, CAST({depth} AS INT) AS depth, rows, classes,
+       CASE WHEN classes <= 1 THEN 0.0 ELSE entropy END AS entropy, prediction,
+       CAST(CASE WHEN classes > 1 THEN best END AS INT) AS split_attr, classes = 1 AS pure
+FROM agg"""
+
+
+def _sql_over(df: DataFrame, prefix: str, statement) -> DataFrame:
+    """Run ``statement(view_name)`` over ``df`` registered under a fresh temporary name.
+
+    The returned frame holds its analysed plan, so the name is dropped at once.
+    """
+    spark = df.sparkSession
+    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(name)
+    try:
+        return spark.sql(statement(name))
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 def _level_nodes(open_rows: DataFrame, keys: list[str], depth: int,
                  candidates: Sequence[int] | None, keep_counts: bool):
     """Statistics and split decision of every open node, in four shuffles.
 
-    counts (partial + final aggregate over the rows) -> branches -> attributes
-    -> one window over each node's attributes (a handful of rows) and a
-    grouped ``max_by`` that picks the split.
+    Expressed as two SQL statements over temporary views: one pass over the
+    open rows into counts (partial + final aggregate), then branches ->
+    attributes -> a window over each node's attribute rows and a grouped
+    ``max_by`` that picks the split.  Keeping the plan in SQL keeps the
+    driver's work per level small.
     """
-    node_cols = [*keys, "path"]
-    cells = unpivot_features(open_rows, keys, "path",
-                             weight="w", candidates=candidates, sentinel=keep_counts)
-    node_cells = open_rows.select(*keys, "path", F.lit(NODE_ATTR).alias("attr"),
-                                  F.lit("").alias("value"), "label", "w")
-    counts = (cells.unionByName(node_cells)
-                   .groupBy(*node_cols, "attr", "value", "label")
-                   .agg(F.sum("w").cast("long").alias("n")))
+    spark = open_rows.sparkSession
+    counts = _sql_over(open_rows, "gaintree_open",
+                       lambda v: _counts_sql(v, keys, candidates, keep_counts))
     if keep_counts:
         counts = cut_lineage(counts, "tree-counts")
-    branches = counts.groupBy(*node_cols, "attr", "value").agg(
-        F.sum("n").alias("nv"), F.sum(plogp("n")).alias("s"),
-        F.count(F.lit(1)).alias("k"),
-        F.min_by("label", F.struct((-F.col("n")).alias("m"), F.col("label").alias("l"))).alias("top"))
-    attrs = branches.groupBy(*node_cols, "attr").agg(
-        F.sum("nv").alias("t"),
-        F.sum(plogp("nv") - F.col("s")).alias("_cond"),
-        F.sum(plogp("nv")).alias("_split"),
-        F.count(F.lit(1)).alias("n_values"),
-        F.max("k").alias("k"), F.max("top").alias("top"))
-    t = F.col("t").cast("double")
-    attrs = (attrs.withColumn("cond", F.greatest(F.col("_cond") / t, F.lit(0.0)))
-                  .withColumn("split", F.when(F.col("n_values") <= 1, F.lit(0.0))
-                                        .otherwise(entropy_from_sums("t", "_split"))))
-    node = Window.partitionBy(*node_cols)
-    is_node = F.col("attr") == NODE_ATTR
-    attrs = attrs.withColumn("_h", F.max(F.when(is_node, F.col("cond"))).over(node))
-    ratio = F.greatest(F.col("_h") - F.col("cond"), F.lit(0.0)) / F.col("split")
-    candidate = (F.col("attr") >= 0) & (F.col("n_values") >= 2)
-    key = F.when(candidate, F.struct(F.round(ratio, RATIO_DIGITS).alias("r"),
-                                     F.col("attr").alias("a")))
-    nodes = (attrs.groupBy(*node_cols)
-                  .agg(F.max(F.when(is_node, F.col("t"))).cast("long").alias("rows"),
-                       F.max(F.when(is_node, F.col("k"))).cast("int").alias("classes"),
-                       F.max(F.when(is_node, F.col("cond"))).alias("entropy"),
-                       F.max(F.when(is_node, F.col("top"))).alias("prediction"),
-                       F.max_by(F.when(candidate, F.col("attr")), key).alias("split_attr"))
-                  .withColumn("entropy", F.when(F.col("classes") <= 1, F.lit(0.0))
-                                          .otherwise(F.col("entropy")))
-                  .withColumn("split_attr", F.when(F.col("classes") > 1, F.col("split_attr"))
-                                             .cast("int"))
-                  .withColumn("pure", F.col("classes") == 1)
-                  .withColumn("depth", F.lit(depth).cast("int"))
-                  .select(*keys, "path", "depth", "rows", "classes", "entropy", "prediction",
-                          "split_attr", "pure"))
+    nodes = _sql_over(counts, "gaintree_counts", lambda v: _nodes_sql(v, keys, depth))
     return nodes, (counts.filter(F.col("attr") >= 0) if keep_counts else None)
 
 
@@ -172,8 +222,8 @@ def _expand(open_rows: DataFrame, splits: DataFrame, keys: list[str], n_splits:
     child = F.struct(F.col("split_attr").alias("attr"),
                      F.get(F.col("features"), F.col("split_attr")).alias("value"))
     return (open_rows.join(side, [*keys, "path"])
-                     .withColumn("path", F.array_append(F.col("path"), child))
-                     .drop("split_attr"))
+                     .select(*keys, "features", "label", "w",
+                             F.array_append(F.col("path"), child).alias("path")))
 
 
 def expand_nodes(rows: DataFrame, splits: DataFrame, keys: Sequence[str] = (),
