@@ -16,9 +16,10 @@ that was split at depth ``d - 1``):
    by the chosen attribute and its value, and rows at leaves drop out.
 
 Rows are collapsed to distinct ``(keys, features, label)`` patterns with a
-weight before the first round, and each round is materialised (checkpoint or
-a committed table in ``state_dir``), so the number of Spark jobs grows with
-the depth of the tree, never with the number of nodes.
+weight before the first round, and each round's open rows and node table are
+written as parquet (below the checkpoint folder, or committed in
+``state_dir``), so the number of Spark jobs grows with the depth of the tree,
+never with the number of nodes, and the finished tree is one scan.
 """
 
 from __future__ import annotations
@@ -27,11 +28,10 @@ from collections.abc import Sequence
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, path_exists, touch
+from ..session import path_exists, scratch_path, touch
 from .stats import RATIO_DIGITS, SENTINEL_VALUE, empty_path
 
 #: Largest number of open nodes whose split table is broadcast to the row join;
@@ -55,43 +55,44 @@ class TreeModel:
 
 
 class _LevelStore:
-    """Where finished levels go: reliable checkpoints, or committed tables to resume from."""
+    """Where finished levels go: one folder per level, below the caller's state
+    folder (committed, so that a rerun resumes) or a fresh folder below the
+    checkpoint folder.
+
+    Every per-level table is written once as parquet and read back, which cuts
+    the lineage to one level and survives lost executors.  The finished tree
+    reads all levels back as a single scan; no table stays pinned in the
+    session's cache.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str | None):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/") if state_dir else None
+        self.resumable = bool(state_dir)
+        self.root = state_dir.rstrip("/") if state_dir else scratch_path(spark, "tree")
 
     def _path(self, level: int, part: str) -> str:
-        return f"{self.state_dir}/level={level}/{part}"
+        return f"{self.root}/level={level}/{part}"
 
     def committed(self, level: int) -> bool:
-        return bool(self.state_dir) and path_exists(self.spark, self._path(level, "_COMMITTED"))
+        return self.resumable and path_exists(self.spark, self._path(level, "_COMMITTED"))
 
     def save(self, level: int, part: str, df: DataFrame) -> DataFrame:
-        if not self.state_dir:
-            return cut_lineage(df, f"tree-level{level}-{part}")
         path = self._path(level, part)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def keep(self, level: int, part: str, df: DataFrame) -> DataFrame:
-        """Keep a small per-level table: committed with the state, else persisted.
-
-        A persisted node table depends only on the level's written rows, so a
-        lost executor recomputes one level, never the whole tree.
-        """
-        if self.state_dir:
-            return self.save(level, part, df)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def load(self, level: int, part: str) -> DataFrame:
         return self.spark.read.parquet(self._path(level, part))
 
+    def load_levels(self, levels: Sequence[int], part: str) -> DataFrame:
+        """The ``part`` tables of several levels as one scan."""
+        return self.spark.read.parquet(*[self._path(level, part) for level in levels])
+
     def has(self, level: int, part: str) -> bool:
         return path_exists(self.spark, self._path(level, part))
 
     def commit(self, level: int) -> None:
-        if self.state_dir:
+        if self.resumable:
             touch(self.spark, self._path(level, "_COMMITTED"))
 
 
@@ -197,23 +198,21 @@ def _sql_over(df: DataFrame, prefix: str, statement) -> DataFrame:
         spark.catalog.dropTempView(name)
 
 
-def _level_nodes(open_rows: DataFrame, keys: list[str], depth: int,
-                 candidates: Sequence[int] | None, keep_counts: bool):
-    """Statistics and split decision of every open node, in four shuffles.
+def _level_counts(open_rows: DataFrame, keys: list[str], candidates: Sequence[int] | None,
+                  keep_counts: bool) -> DataFrame:
+    """Counts of every open node: one pass over the open rows, partial + final aggregate."""
+    return _sql_over(open_rows, "gaintree_open",
+                     lambda v: _counts_sql(v, keys, candidates, keep_counts))
+
+
+def _level_nodes(counts: DataFrame, keys: list[str], depth: int) -> DataFrame:
+    """Statistics and split decision of every open node from its counts.
 
-    Expressed as two SQL statements over temporary views: one pass over the
-    open rows into counts (partial + final aggregate), then branches ->
-    attributes -> a window over each node's attribute rows and a grouped
-    ``max_by`` that picks the split.  Keeping the plan in SQL keeps the
-    driver's work per level small.
+    Branches -> attributes -> a window over each node's attribute rows and a
+    grouped ``max_by`` that picks the split, as one SQL statement; keeping
+    the plan in SQL keeps the driver's work per level small.
     """
-    spark = open_rows.sparkSession
-    counts = _sql_over(open_rows, "gaintree_open",
-                       lambda v: _counts_sql(v, keys, candidates, keep_counts))
-    if keep_counts:
-        counts = cut_lineage(counts, "tree-counts")
-    nodes = _sql_over(counts, "gaintree_counts", lambda v: _nodes_sql(v, keys, depth))
-    return nodes, (counts.filter(F.col("attr") >= 0) if keep_counts else None)
+    return _sql_over(counts, "gaintree_counts", lambda v: _nodes_sql(v, keys, depth))
 
 
 def _expand(open_rows: DataFrame, splits: DataFrame, keys: list[str], n_splits: int,
@@ -257,14 +256,14 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
     keys = list(keys)
     spark = rows.sparkSession
     store = _LevelStore(spark, state_dir)
-    node_parts: list[DataFrame] = []
-    count_parts: list[DataFrame] = []
+    levels: list[int] = []
+    count_levels: list[int] = []
 
     level = 0
     while store.committed(level):
-        node_parts.append(store.load(level, "nodes"))
+        levels.append(level)
         if keep_counts and store.has(level, "counts"):
-            count_parts.append(store.load(level, "counts"))
+            count_levels.append(level)
         level += 1
     if level == 0:
         open_rows = store.save(0, "open", collapse_rows(rows, keys, features, label, weight))
@@ -274,11 +273,12 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
         open_rows = None
 
     while open_rows is not None:
-        nodes, counts = _level_nodes(open_rows, keys, level, candidates, keep_counts)
-        nodes = store.keep(level, "nodes", nodes)
-        node_parts.append(nodes)
-        if counts is not None:
-            count_parts.append(store.save(level, "counts", counts) if store.state_dir else counts)
+        counts = _level_counts(open_rows, keys, candidates, keep_counts)
+        if keep_counts:
+            counts = store.save(level, "counts", counts)
+            count_levels.append(level)
+        nodes = store.save(level, "nodes", _level_nodes(counts, keys, level))
+        levels.append(level)
         splits = nodes.filter(F.col("split_attr").isNotNull()).select(*keys, "path", "split_attr")
         n_splits = splits.count()
         if n_splits == 0 or (max_depth is not None and level >= max_depth):
@@ -289,14 +289,10 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
         store.commit(level)
         level += 1
 
-    all_nodes = node_parts[0]
-    for part in node_parts[1:]:
-        all_nodes = all_nodes.unionByName(part)
+    all_nodes = store.load_levels(levels, "nodes")
     all_counts = None
-    if count_parts:
-        all_counts = count_parts[0]
-        for part in count_parts[1:]:
-            all_counts = all_counts.unionByName(part)
+    if count_levels:
+        all_counts = store.load_levels(count_levels, "counts").filter(F.col("attr") >= 0)
     return TreeModel(keys, all_nodes, all_counts)
 
 
@@ -346,6 +342,65 @@ def extract_rules(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
                          F.col("path").alias("conditions"), "prediction", "depth", "rows")
 
 
+def classify_with_tree(records: DataFrame, nodes: DataFrame, keys: Sequence[str] = (),
+                       features: str = "features",
+                       broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
+    """Add ``rule_id``, ``prediction`` and ``matches`` (1, or 0 when unmatched) to every record.
+
+    Each record walks down its own tree (``keys`` pick the tree): at a split
+    node its path grows by the split attribute and the record's value there;
+    it stops at a leaf, whose prediction and breadth-first ``rule_id`` it
+    takes, or at a value the node has no child for (unmatched, null
+    prediction).  This gives what scoring the tree's rules would, since the
+    leaves of a tree never overlap.
+
+    One walk step is one left join with the node table on ``(keys, path)``,
+    one per level of the deepest tree.  A node table within
+    ``broadcast_limit`` rows (a size the model sets, not the records) is
+    broadcast once and every step runs in the records' own tasks, with no
+    shuffle.  A larger one walks the distinct feature vectors with shuffle
+    joins instead and joins their outcome back to the records.
+    """
+    keys = list(keys)
+    leaf_ids = (leaf_nodes(nodes)
+                .select(*keys, "path", F.row_number().over(breadth_first_order(keys))
+                        .cast("long").alias("_rule")))
+    table = (nodes.join(leaf_ids, [*keys, "path"], "left")
+                  .select(*keys, F.col("path").alias("_probe"), F.col("split_attr").alias("_split"),
+                          F.col("prediction").alias("_pred"), "_rule", F.lit(True).alias("_hit")))
+    shape = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("d")).first()
+    n_nodes, max_depth = int(shape["n"]), shape["d"]
+    small = n_nodes <= broadcast_limit
+    side = F.broadcast(table) if small else table
+
+    walkers = records if small else records.select(*keys, features).distinct()
+    feats = F.col(features)
+    state = walkers.select("*", empty_path().alias("_path"), F.lit(True).alias("_open"),
+                           F.lit(None).cast("string").alias("prediction"),
+                           F.lit(None).cast("long").alias("rule_id"))
+    carried = [c for c in state.columns if c not in ("_path", "_open", "prediction", "rule_id")]
+    for _ in range(0 if max_depth is None else int(max_depth) + 1):
+        probe = state.withColumn("_probe", F.when(F.col("_open"), F.col("_path")))
+        step = probe.join(side, [*keys, "_probe"], "left")
+        opened = F.col("_open")
+        descend = opened & F.col("_hit").isNotNull() & F.col("_split").isNotNull()
+        at_leaf = opened & F.col("_hit").isNotNull() & F.col("_split").isNull()
+        child = F.struct(F.col("_split").alias("attr"), F.get(feats, F.col("_split")).alias("value"))
+        state = step.select(
+            *carried,
+            F.when(descend, F.array_append(F.col("_path"), child)).otherwise(F.col("_path"))
+             .alias("_path"),
+            descend.alias("_open"),
+            F.when(at_leaf, F.col("_pred")).otherwise(F.col("prediction")).alias("prediction"),
+            F.when(at_leaf, F.col("_rule")).otherwise(F.col("rule_id")).alias("rule_id"))
+    outcome = state.select(*carried, "prediction", "rule_id",
+                           F.col("rule_id").isNotNull().cast("long").alias("matches"))
+    if small:
+        return outcome
+    return (records.join(outcome, [*keys, features], "left")
+                   .withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long")))
+
+
 def tree_size(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Nodes (root and leaves included), leaves, and the depth of the deepest leaf."""
     leaf = F.col("split_attr").isNull()

@@ -272,10 +272,7 @@ def train_rules_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_tree(records: DataFrame, model: tr.TreeModel) -> DataFrame:
     """Records scored by the leaves of a trained tree (``keys`` must match the tree's)."""
-    keys = model.keys
-    model_key = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("tree")
-    rules = tr.extract_rules(model.nodes, keys).withColumn("model", model_key)
-    return sc.classify(records.withColumn("model", model_key), rules).drop("model")
+    return tr.classify_with_tree(records, model.nodes, model.keys)
 
 
 def _holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,9 +205,7 @@ def tree_rules(nodes: DataFrame, keys) -> DataFrame:
 
 
 def _score_with_tree(rows: DataFrame, nodes: DataFrame, keys) -> DataFrame:
-    model_key = F.to_json(F.struct(*[F.col(k) for k in keys]))
-    rules = tree_rules(nodes, keys).withColumn("model", model_key)
-    return sc.classify(rows.withColumn("model", model_key), rules).drop("model")
+    return tr.classify_with_tree(rows, nodes, keys)
 
 
 def training_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaintree.operators import labeled as lab
+from gaintree.operators import score as sc
 from gaintree.operators import tree as tr
 from gaintree.plans import conn, labeled
 from tests import brute_tree
@@ -205,3 +206,31 @@ def test_trees_on_odd_rows_match_brute_force(spark, odd_dir):
                  for r in conn.training_rows(conn.conn_records(spark, odd_dir)).collect()]
     got_conn = [r["rule_line"] for r in conn.train_conn_rules(spark, odd_dir).orderBy("rule_id").collect()]
     assert got_conn == brute_tree.rule_lines(brute_tree.grow(conn_rows))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_tree_walk_equals_rule_scoring(spark, request, tables):
+    """Walking rows down the tree gives what the tree's rule list gives, on both
+    the broadcast walk and the shuffled walk of distinct vectors."""
+    data_dir = request.getfixturevalue(tables)
+    model = labeled.fit(spark, data_dir)
+    rows = labeled.test_rows(spark, data_dir).union(labeled.training_rows(spark, data_dir))
+    # a width no tree was trained on and a data set without a tree: both unmatched
+    extra = lab.parse_labeled(spark.createDataFrame(
+        [(10**9, "no-such-set", "a b c yes"), (10**9 + 1, "wide11", "x normal")],
+        "line_id long, set_name string, line string"))
+    rows = rows.unionByName(extra, allowMissingColumns=True).select("set_name", "features", "label")
+    rules = tr.extract_rules(model.nodes, ["set_name"]).withColumn("model", F.col("set_name"))
+    by_rules = sc.classify(rows.withColumn("model", F.col("set_name")), rules)
+
+    def outcome(df):
+        return sorted((r["set_name"], tuple(r["features"] or ()), r["label"], r["prediction"],
+                       r["rule_id"], r["matches"])
+                      for r in df.select("set_name", "features", "label", "prediction",
+                                         "rule_id", "matches").collect())
+
+    expected = outcome(by_rules)
+    assert outcome(tr.classify_with_tree(rows, model.nodes, ["set_name"])) == expected
+    assert outcome(tr.classify_with_tree(rows, model.nodes, ["set_name"],
+                                         broadcast_limit=0)) == expected
+    assert any(m == 0 for *_, m in expected) and any(m == 1 for *_, m in expected)
