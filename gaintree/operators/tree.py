@@ -119,25 +119,41 @@ def _counts_sql(view: str, keys: list[str], candidates: Sequence[int] | None,
                 keep_counts: bool) -> str:
     """Counts of every open node, the class-total cell (attr -1) included.
 
-    One pass over the open rows: each row explodes into its unused candidate
-    attributes, the sentinel line when none is left (only when counts are
-    kept) and its class-total cell; a partial + final aggregate sums them.
+    One pass over the open rows: each row's features, followed by the
+    class-total cell and (when counts are kept) the sentinel cell, are
+    exploded with their positions; a filter keeps the unused candidate
+    attributes, the class-total cell, and the sentinel where no candidate is
+    left; a partial + final aggregate sums the weights.  Built from a
+    positional explode and plain expressions (no lambda functions), the
+    whole pass runs inside generated code.
     """
     k = "".join(f"{_q(c)}, " for c in keys)
-    keep = "NOT array_contains(path.attr, c.attr)"
+    in_candidates = ""
     if candidates is not None:
-        keep += " AND array_contains(array({}), c.attr)".format(
-            ", ".join(str(int(a)) for a in candidates))
-    unused = (f"filter(transform(features, (v, i) -> named_struct('attr', i, 'value', v)), "
-              f"c -> {keep})")
+        in_candidates = " AND pos IN ({})".format(", ".join(str(int(a)) for a in candidates))
+    keep = f"pos = width OR (pos < width AND NOT array_contains(path.attr, pos){in_candidates})"
+    tail = "array('')"
+    unused = ""
     if keep_counts:
-        unused = (f"CASE WHEN size({unused}) = 0 THEN array(named_struct('attr', size(features), "
-                  f"'value', '{SENTINEL_VALUE}')) ELSE {unused} END")
-    cells = f"concat({unused}, array(named_struct('attr', {NODE_ATTR}, 'value', '')))"
+        tail = f"array('', '{SENTINEL_VALUE}')"
+        positions = "sequence(0, size(features) - 1)"
+        if candidates is not None:
+            positions = "array_intersect({}, array({}))".format(
+                positions, ", ".join(str(int(a)) for a in candidates))
+        unused = (f", CASE WHEN size(features) = 0 THEN 0 "
+                  f"ELSE size(array_except({positions}, path.attr)) END AS unused")
+        keep += " OR (pos > width AND unused = 0)"
     return f"""
-SELECT {k}path, c.attr AS attr, c.value AS value, label, CAST(sum(w) AS BIGINT) AS n
-FROM (SELECT {k}path, label, w, explode({cells}) AS c FROM {view})
-GROUP BY {k}path, c.attr, c.value, label"""
+SELECT {k}path, attr, value, label, CAST(sum(w) AS BIGINT) AS n
+FROM (
+  SELECT {k}path, label, w,
+         CASE WHEN pos = width THEN {NODE_ATTR} WHEN pos > width THEN width ELSE pos END AS attr,
+         CASE WHEN pos = width THEN '' ELSE value END AS value
+  FROM (SELECT {k}path, label, w, size(features) AS width{unused},
+               posexplode(concat(features, {tail})) AS (pos, value)
+        FROM {view})
+  WHERE {keep})
+GROUP BY {k}path, attr, value, label"""
 
 
 def _nodes_sql(view: str, keys: list[str], depth: int) -> str:
