@@ -50,6 +50,18 @@ def strip_token_parentheses(toks: Column | str) -> Column:
     return F.filter(cleaned, lambda t: F.length(t) > 0)
 
 
+def clean_tokens(line: Column | str) -> Column:
+    """Tokens of a line with parentheses removed and emptied tokens dropped.
+
+    Same result as :func:`strip_token_parentheses` over :func:`tokens`: a
+    parenthesis is never a separator, so removing them from the line first
+    neither joins nor splits tokens, and a token of parentheses only leaves
+    nothing to extract.  One translate and one regular expression per line,
+    no per-token function.
+    """
+    return tokens(strip_parentheses(line))
+
+
 def comma_fields(line: Column | str) -> Column:
     """Split on every comma, with no quoting or trimming; empty fields are kept."""
     return F.split(col_of(line), ",", -1)

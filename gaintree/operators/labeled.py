@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (PARENTHESES, col_of, is_blank, strip_token_parentheses,
-                              tokens)
+from ..functions.text import (PARENTHESES, clean_tokens, col_of, is_blank,
+                              strip_token_parentheses, tokens)
 
 #: Expected token count (attributes plus the class) of each labeled data set.
 EXPECTED_WIDTHS = {"conn7": 8, "wide11": 12, "sky4": 5}
@@ -23,8 +23,7 @@ HOLDOUT_MODULUS = 5
 
 
 def line_tokens(line: Column | str, strip: bool = False) -> Column:
-    toks = tokens(line)
-    return strip_token_parentheses(toks) if strip else toks
+    return clean_tokens(line) if strip else tokens(line)
 
 
 def with_tokens(df: DataFrame, toks: Column) -> DataFrame:
@@ -96,7 +95,7 @@ def line_defects(df: DataFrame, line_col: str = "line", set_col: str = "set_name
 def strip_parentheses_lines(df: DataFrame, line_col: str = "line",
                             keep=("line_id", "set_name")) -> DataFrame:
     """Lines that hold a parenthesis, cleaned: tokens without parentheses joined by one space."""
-    toks = strip_token_parentheses(tokens(line_col))
+    toks = clean_tokens(line_col)
     has = F.col(line_col).contains("(") | F.col(line_col).contains(")")
     return (df.filter(has & (F.size(tokens(line_col)) > 0))
               .select(*keep, F.array_join(toks, " ").alias("cleaned")))

@@ -63,27 +63,33 @@ def unpivot_features(rows: DataFrame, keys: Sequence[str], path_col: str | None
     When every attribute is used and ``sentinel`` is set, the row yields one
     line ``(feature count, "null", label)`` so that its class still counts.
     """
-    cells = F.transform(F.col(features),
-                        lambda v, i: F.struct(i.cast("int").alias("attr"), v.alias("value")))
-    keep = None
+    feats = F.col(features)
+    width = F.size(feats)
+    pos = F.col("_pos")
+    keep = pos < width
+    positions = F.sequence(F.lit(0), width - 1)
     if path_col is not None:
-        keep = lambda c: ~F.array_contains(F.col(path_col)["attr"], c["attr"])
+        keep = keep & ~F.array_contains(F.col(path_col)["attr"], pos)
+        positions = F.array_except(positions, F.col(path_col)["attr"])
     if candidates is not None:
         cand = F.array(*[F.lit(int(a)) for a in candidates])
-        prev = keep
-        keep = (lambda c: F.array_contains(cand, c["attr"])) if prev is None else (
-            lambda c: prev(c) & F.array_contains(cand, c["attr"]))
-    if keep is not None:
-        cells = F.filter(cells, keep)
+        keep = keep & F.array_contains(cand, pos)
+        positions = F.array_intersect(positions, cand)
+    tail = F.array()
     if sentinel:
-        marker = F.array(F.struct(F.size(F.col(features)).cast("int").alias("attr"),
-                                  F.lit(SENTINEL_VALUE).alias("value")))
-        cells = F.when(F.size(cells) == 0, marker).otherwise(cells)
+        # the marker cell, at position ``width``, stands in for a row with no attribute left
+        unused = F.when(width == 0, F.lit(0)).otherwise(F.size(positions))
+        keep = keep | ((pos == width) & (unused == 0))
+        tail = F.array(F.lit(SENTINEL_VALUE))
     w = F.col(weight) if weight else F.lit(1).cast("long")
-    return (rows.select(*keys, *([path_col] if path_col else []), F.col(label).alias("label"),
-                        w.alias("w"), F.explode(cells).alias("_c"))
-                .select(*keys, *([path_col] if path_col else []),
-                        F.col("_c.attr").alias("attr"), F.col("_c.value").alias("value"),
+    own = [*keys, *([path_col] if path_col else [])]
+    # a positional explode and plain filters (no lambda functions) keep the pass in generated code
+    return (rows.select(*own, F.col(label).alias("label"), w.alias("w"), feats.alias("_f"),
+                        F.posexplode(F.concat(feats, tail.cast("array<string>")))
+                         .alias("_pos", "_v"))
+                .withColumn(features, F.col("_f"))
+                .filter(keep)
+                .select(*own, pos.cast("int").alias("attr"), F.col("_v").alias("value"),
                         "label", "w"))
 
 
