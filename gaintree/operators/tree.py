@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import path_exists, scratch_path, touch
+from ..session import cut_lineage, path_exists, scratch_path, touch
 from .stats import RATIO_DIGITS, SENTINEL_VALUE, empty_path
 
 #: Largest number of open nodes whose split table is broadcast to the row join;
@@ -381,9 +381,13 @@ def classify_with_tree(records: DataFrame, nodes: DataFrame, keys: Sequence[str]
     leaf_ids = (leaf_nodes(nodes)
                 .select(*keys, "path", F.row_number().over(breadth_first_order(keys))
                         .cast("long").alias("_rule")))
-    table = (nodes.join(leaf_ids, [*keys, "path"], "left")
-                  .select(*keys, F.col("path").alias("_probe"), F.col("split_attr").alias("_split"),
-                          F.col("prediction").alias("_pred"), "_rule", F.lit(True).alias("_hit")))
+    # written once (a model-sized table), so every walk step probes the same plain scan
+    # and one broadcast serves them all
+    table = cut_lineage(nodes.join(leaf_ids, [*keys, "path"], "left")
+                        .select(*keys, F.col("path").alias("_probe"),
+                                F.col("split_attr").alias("_split"),
+                                F.col("prediction").alias("_pred"), "_rule",
+                                F.lit(True).alias("_hit")), "tree-walk")
     shape = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("d")).first()
     n_nodes, max_depth = int(shape["n"]), shape["d"]
     small = n_nodes <= broadcast_limit
@@ -396,7 +400,11 @@ def classify_with_tree(records: DataFrame, nodes: DataFrame, keys: Sequence[str]
                            F.lit(None).cast("long").alias("rule_id"))
     carried = [c for c in state.columns if c not in ("_path", "_open", "prediction", "rule_id")]
     for _ in range(0 if max_depth is None else int(max_depth) + 1):
-        probe = state.withColumn("_probe", F.when(F.col("_open"), F.col("_path")))
+        # a closed walker probes with null on the broadcast walk (no lookup); on the
+        # shuffled walk it keeps its own path, which spreads by hash where nulls would
+        # all meet in one partition, and matches nothing or a leaf that changes nothing
+        probe = state.withColumn("_probe", F.when(F.col("_open"), F.col("_path"))
+                                 if small else F.col("_path"))
         step = probe.join(side, [*keys, "_probe"], "left")
         opened = F.col("_open")
         descend = opened & F.col("_hit").isNotNull() & F.col("_split").isNotNull()
