@@ -70,10 +70,10 @@ def rows_at_path(spark: SparkSession, data_dir: str, set_name: str = EXAMPLE_SET
 
 def unpivot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable(spark, data_dir)
-    cells = F.transform("features", lambda v, i: F.struct(i.cast("int").alias("attr"),
-                                                           v.alias("value")))
-    return (rows.select("set_name", "line_id", "label", F.explode(cells).alias("c"))
-                .select("set_name", "line_id", "c.attr", "c.value", "label"))
+    return (rows.select("set_name", "line_id", "label",
+                        F.posexplode("features").alias("attr", "value"))
+                .select("set_name", "line_id", F.col("attr").cast("int").alias("attr"),
+                        "value", "label"))
 
 
 # --------------------------------------------------------- root statistics ---
@@ -224,7 +224,7 @@ def kfold_tree_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     rows = usable(spark, data_dir).withColumn("own_fold", F.pmod("line_id", F.lit(folds)).cast("int"))
     patterns = (rows.groupBy("set_name", "own_fold", "features", "label")
                     .agg(F.count(F.lit(1)).cast("long").alias("w")))
-    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda k: k != F.col("own_fold"))
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("own_fold"))
     train = patterns.select("set_name", F.explode(others).alias("fold"), "features", "label", "w")
     keys = ["set_name", "fold"]
     model = tr.fit_tree(train, keys, weight="w")
