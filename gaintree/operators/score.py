@@ -82,7 +82,8 @@ def decide(vectors: DataFrame, rules: DataFrame, features: str = "features") ->
     shapes = shaped.select("model", "shape").distinct()
     feats = F.col(features)
     probes = (_shape_fanout(vectors, shapes, features)
-              .filter(F.forall("shape", lambda i: i < F.size(feats)))
+              .filter(F.when(F.size("shape") == 0, F.lit(True))
+                       .otherwise(F.array_max("shape") < F.size(feats)))
               .withColumn("key", F.transform("shape", lambda i: F.get(feats, i))))
     hits = probes.join(shaped, ["model", "shape", "key"])
     return (hits.groupBy("model", features)
