@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, table_path
-from .suffix_runs import (BEFORE, WINDOW, WORDS, anchors, as_words, front_code, front_decode, merge_runs, suffixes,
+from .suffix_runs import (BEFORE, PIECE, WINDOW, WORDS, anchors, as_words, front_code, front_decode, merge_runs, suffixes,
                           window_firsts)
 from .text_bytes import blocks, utf8
 
@@ -27,8 +28,12 @@ PART_BYTES = 16_000_000
 MIN_PARTS = 16
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
 def _ints(values: list[bytes], kind) -> np.ndarray:
-    return np.frombuffer(b"".join(values), kind)
+    return np.frombuffer(b"".join(map(zstandard.decompress, values)), kind)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,13 +42,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = utf8(block.column("text"))
         ids = block.column("doc_id").to_numpy()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([task + number]), *(pa.array([x.tobytes()], pa.binary()) for x in (ids, offsets, data))],
+            [pa.array([task + number]), *(pa.array([_packed(x)], pa.binary()) for x in (ids, offsets, data))],
             ["chunk", "ids", "offsets", "data"])
 
 
 def _open(table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, offsets, data = (table[c][0].as_py() for c in ("ids", "offsets", "data"))
-    return np.frombuffer(ids, np.int64), np.frombuffer(offsets, np.int64), np.frombuffer(data, np.uint8)
+    return tuple(_ints([table[c][0].as_py()], kind) for c, kind in (
+        ("ids", np.int64), ("offsets", np.int64), ("data", np.uint8)))
 
 
 def _bounds(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -83,14 +88,13 @@ def _send_pieces(parts: int):
 def _repeated(table: pa.Table) -> pa.Table:
     """Per chunk the pieces that more than one text has."""
     part, sent = table["part"][0].as_py(), [np.frombuffer(x, np.uint32) for x in table["pieces"].to_pylist()]
-    values, counts = np.unique(np.concatenate(sent), return_counts=True)
-    several = values[counts > 1]
-    kept = [np.unique(x[np.isin(x, several)]).astype(np.uint64) | np.uint64(part << 32) for x in sent]
-    return pa.table([table["chunk"], pa.array([x.tobytes() for x in kept], pa.binary())], ["chunk", "pieces"])
+    _, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    several = np.split(counts[which] > 1, np.cumsum([len(x) for x in sent])[:-1])
+    kept = [np.unique(x[s]).astype(np.uint64) | np.uint64(part << 32) for x, s in zip(sent, several)]
+    return pa.table([table["chunk"], pa.array([_packed(x) for x in kept], pa.binary())], ["chunk", "pieces"])
 
 
-RUN = ("part bigint, chunk bigint, shared binary, rest binary, "
-       "suffix binary, doc_id binary, place binary")
+RUN = "part bigint, chunk bigint, shared binary, rest binary, starts binary, doc_id binary, place binary"
 
 
 def _send_runs(parts: int):
@@ -113,10 +117,9 @@ def _send_runs(parts: int):
             new[1:] = (words[1:] != words[:-1]).any(1) | (part[1:] != part[:-1])
             for p, a, b in _bounds(part):
                 shared, rest = front_code(found[a:b][new[a:b]])
-                rows.append((p, chunk["chunk"][0].as_py(), shared.tobytes(), rest.tobytes(),
-                             (np.cumsum(new[a:b]) - 1).astype(np.uint32).tobytes(),
-                             ids[text[order[a:b]]].tobytes(), place[order[a:b]].astype(np.uint32).tobytes()))
-        names = ["part", "chunk", "shared", "rest", "suffix", "doc_id", "place"]
+                rows.append((p, chunk["chunk"][0].as_py(), *map(_packed, (
+                    shared, rest, new[a:b], ids[text[order[a:b]]], place[order[a:b]].astype(np.uint32)))))
+        names = ["part", "chunk", "shared", "rest", "starts", "doc_id", "place"]
         columns = list(zip(*rows)) or [[]] * len(names)
         return pa.table([pa.array(c, pa.int64() if i < 2 else pa.binary()) for i, c in enumerate(columns)], names)
 
@@ -125,46 +128,44 @@ def _send_runs(parts: int):
 
 def _merge(table: pa.Table) -> pa.Table:
     """Windows to remove, per chunk: places of pieces, and which windows around each."""
-    shared = [np.frombuffer(x, np.uint8) for x in table["shared"].to_pylist()]
-    rows = [front_decode(s, np.frombuffer(x, np.uint8)) for s, x in zip(shared, table["rest"].to_pylist())]
+    shared = [_ints([x], np.uint8) for x in table["shared"].to_pylist()]
+    rows = [front_decode(s, _ints([x], np.uint8)) for s, x in zip(shared, table["rest"].to_pylist())]
     order, common = merge_runs([as_words(r).tolist() for r in rows], [(s // 8).tolist() for s in shared])
     order, common = np.array(order), np.array(common)
     # the rows of each run come out in their own order, so a stable sort finds them again
     back = np.argsort(order, kind="stable")
     number = (np.cumsum(common < WORDS) - 1)[back]
-    starts = np.r_[0, np.cumsum([len(r) for r in rows])]
-    suffix = np.concatenate([number[s + np.frombuffer(x, np.uint32)]
-                             for s, x in zip(starts, table["suffix"].to_pylist())])
+    # one mark per place, set where the next suffix of the run starts
+    suffix = number[np.cumsum(_ints(table["starts"].to_pylist(), np.uint8), dtype=np.int64) - 1]
     docs = _ints(table["doc_id"].to_pylist(), np.int64)
     first = np.full(number.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, suffix, docs)
     firsts = np.repeat(first[:, None], BEFORE + 1, axis=1)
     # suffixes of the same piece in different surroundings may still share windows
     distinct = common < WORDS
-    piece = np.cumsum(common[distinct] < 3)
+    piece = np.cumsum(common[distinct] < PIECE // 8)
     several = np.flatnonzero(np.bincount(piece)[piece] > 1)
     if len(several):
         sample = np.zeros(len(first), np.int64)
         sample[number] = np.arange(len(number))
         firsts[several] = window_firsts(np.concatenate(rows)[sample[several]], first[several])
-    bits = ((firsts[suffix] < docs[:, None]) << np.arange(BEFORE + 1)).sum(1).astype(np.uint32)
-    ends = np.cumsum([len(x) // 4 for x in table["suffix"].to_pylist()])
-    places = [np.frombuffer(x, np.uint32) for x in table["place"].to_pylist()]
-    bits = np.split(bits, ends[:-1])
-    return pa.table([table["chunk"], pa.array([p[b > 0].tobytes() for p, b in zip(places, bits)], pa.binary()),
-                     pa.array([b[b > 0].tobytes() for b in bits], pa.binary())], ["chunk", "place", "windows"])
+    bits = ((firsts[suffix] < docs[:, None]) << np.arange(BEFORE + 1)).sum(1).astype(np.uint64)
+    places = [_ints([x], np.uint32) for x in table["place"].to_pylist()]
+    bits = np.split(bits, np.cumsum([len(p) for p in places])[:-1])
+    return pa.table([table["chunk"], pa.array([_packed(p[b > 0]) for p, b in zip(places, bits)], pa.binary()),
+                     pa.array([_packed(b[b > 0]) for b in bits], pa.binary())], ["chunk", "place", "windows"])
 
 
 def _remove(chunk: pa.Table, found: pa.Table) -> pa.Table:
     """Cut the windows out of a chunk's texts."""
     ids, offsets, data = _open(chunk)
     place = _ints(found["place"].to_pylist(), np.uint32).astype(np.int64)
-    windows = _ints(found["windows"].to_pylist(), np.uint32)
+    windows = _ints(found["windows"].to_pylist(), np.uint64)
     text = np.searchsorted(offsets, place, "right") - 1
     starts = np.zeros(len(data) + WINDOW, np.int32)
     for before in range(BEFORE + 1):
         at = place - before
-        taken = (windows >> np.uint32(before) & np.uint32(1) > 0) & (at >= offsets[text]) & (at + WINDOW <= offsets[text + 1])
+        taken = (windows >> np.uint64(before) & np.uint64(1) > 0) & (at >= offsets[text]) & (at + WINDOW <= offsets[text + 1])
         starts[at[taken] + WINDOW] = 1
     sums = np.cumsum(starts)
     gone = np.r_[sums[WINDOW:], np.full(min(WINDOW, len(sums)), sums[-1])][:len(data)] > sums[:len(data)]
@@ -195,8 +196,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     pieces = cut_lineage(chunks.mapInArrow(_send_pieces(parts), "part bigint, chunk bigint, pieces binary")
                          .groupBy("part").applyInArrow(lambda t: _repeated(t), "chunk bigint, pieces binary"), "pieces")
     runs = chunks.groupBy("chunk").cogroup(pieces.groupBy("chunk")).applyInArrow(_send_runs(parts), RUN)
-    found = cut_lineage(runs.groupBy("part").applyInArrow(
-        lambda t: _merge(t), "chunk bigint, place binary, windows binary"), "windows")
+    # not written in between: Spark then deals out the chunks once for both of their uses
+    found = runs.groupBy("part").applyInArrow(lambda t: _merge(t), "chunk bigint, place binary, windows binary")
     return chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         lambda c, f: _remove(c, f),
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")

@@ -13,7 +13,7 @@ import numpy as np
 from .text_bytes import mixed
 
 WINDOW = 50
-PIECE = 24
+PIECE = 16
 #: Places before a piece at which a window around it can start.
 BEFORE = WINDOW - PIECE
 REACH = BEFORE + WINDOW
@@ -35,8 +35,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     words = data.astype(np.uint64)
     for step in (1, 2, 4):
         words = words[:-step] | words[step:] << np.uint64(8 * step)
-    pieces = mixed(words[:-16] * np.uint64(0x9E3779B97F4A7C15) + words[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F)
-                   + words[16:] * np.uint64(0x165667B19E3779F9))
+    pieces = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     # the place in the low bits makes the first of equal pieces the smallest
     bits = np.uint64(max(24, len(data).bit_length()))
     low, size = pieces >> bits << bits | np.arange(len(pieces), dtype=np.uint64), 1
