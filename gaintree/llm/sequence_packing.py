@@ -12,6 +12,7 @@ from __future__ import annotations
 import bisect
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,15 +52,23 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, known = _vocabulary(path)
     parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     encoded = parts.flatten().dictionary_encode()
-    words, at = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    # the vocabulary lowers letters itself, so ASCII words that differ only in case are one
+    plain = pc.if_else(pc.string_is_ascii(encoded.dictionary), pc.ascii_lower(encoded.dictionary), encoded.dictionary)
+    lowered = plain.dictionary_encode()
+    words, at = lowered.dictionary.to_pylist(), lowered.indices.to_numpy()[encoded.indices.to_numpy()]
     if len(known) > CACHED_WORDS:
         known.clear()
-    new = [w for w in words if w not in known]
-    for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(code.ids, np.uint32)
-    ids = [known[w] for w in words]
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.concatenate([np.zeros(0, np.uint32), *ids])
+    # marks after a letter are encoded by themselves too
+    cuts = []
+    for word in words:
+        bare = word.rstrip(".,!?;:")
+        cuts.append((bare, word[len(bare):]) if "a" <= bare[-1:] <= "z" else (word, ""))
+    new = [piece for piece in {piece for cut in cuts for piece in cut} if piece not in known]
+    for piece, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[piece] = array("I", code.ids).tobytes()
+    ids = [known[bare] + known[marks] for bare, marks in cuts]
+    flat = np.frombuffer(b"".join(ids), np.uint32)
+    counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     first, taken = np.cumsum(counts) - counts, counts[at]
     before = np.r_[0, np.cumsum(taken)]
     stream = flat[np.repeat(first[at] - before[:-1], taken) + np.arange(before[-1])]
