@@ -69,7 +69,7 @@ def keep_known_languages(documents: DataFrame) -> DataFrame:
     """Documents whose words are mostly of one known language, with their columns."""
     predicted = predict_languages(documents, learn_languages(documents))
     kept = predicted.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return documents.join(kept.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi")
+    return documents.join(kept.select("doc_id"), "doc_id", "left_semi")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,8 @@ def _across(large: DataFrame, joined: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """Documents with their columns, one of each group of near duplicates."""
-    kept = near_duplicate_groups(documents).where("kept").select(F.col("doc_id").alias("_id"))
-    return documents.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    kept = near_duplicate_groups(documents).where("kept").select("doc_id")
+    return documents.join(kept, "doc_id", "left_semi")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,13 @@ FEATURES = TRIPLES + 2
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class triple at each byte, and per text the shares of repeated and recent words."""
-    c = np.r_[_CLASS[data], 0, 0]
-    codes = (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
+    # what follows a text's last byte is class 0, never the next text
+    last = offsets[1:][offsets[1:] > offsets[:-1]] - 1
+    classes = [_CLASS[data]]
+    for _ in range(2):
+        classes.append(np.r_[classes[-1][1:], 0][:len(data)])
+        classes[-1][last] = 0
+    codes = (classes[0] * CLASSES + classes[1]) * CLASSES + classes[2]
     start, end = word_bounds(data, offsets)
     words = hashes(data, start, end)
     at = np.searchsorted(start, offsets)
@@ -82,8 +87,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300,
-                    rate: float = 0.05, decay: float = 1e-3) -> np.ndarray:
+def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 200,
+                    rate: float = 0.05, decay: float = 0.02) -> np.ndarray:
     """Weights, bias last, that minimise the non-negative risk with the logistic loss.
 
     Where the part of the risk that stands for negatives falls below zero, the step
@@ -127,6 +132,8 @@ def fit_quality(positive: pa.Array, unlabelled: pa.Array) -> np.ndarray:
     scale = u.std(0) + np.float32(0.002)
     p, u = p / scale, u / scale
     # the prior is read off rows that the first model has not seen
+    rng = np.random.default_rng(0)
+    p, u = rng.permutation(p), rng.permutation(u)
     first = fit_nonnegative(p[::2], u[::2], 0.5)
     prior = estimate_prior(p[1::2] @ first[:-1], u[1::2] @ first[:-1])
     w = fit_nonnegative(p, u, prior)

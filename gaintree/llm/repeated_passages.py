@@ -22,6 +22,7 @@ from ..session import cut_lineage, table_path
 from .suffix_runs import (BEFORE, PIECE, WINDOW, WORDS, anchors, as_words, front_code, front_decode, merge_runs, suffixes,
                           window_firsts)
 from .text_bytes import blocks, utf8
+from .whole_rows import folded, unfolded
 
 #: Bytes of text for each part that pieces are dealt into, and their least number.
 PART_BYTES = 16_000_000
@@ -205,11 +206,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """Documents with their columns, without repeated passages; those left without words go."""
-    kept = remove_repeated_passages(documents).select(F.col("doc_id").alias("_id"), "n_removed", "kept")
-    return (documents.join(kept, F.col("doc_id") == F.col("_id"))
-            .where((F.col("n_removed") == 0) | F.col("kept").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept")))
-            .select(*documents.columns))
+    kept = remove_repeated_passages(documents).select("doc_id", "n_removed", "kept")
+    joined = folded(documents).join(kept, "doc_id").where(
+        (F.col("n_removed") == 0) | F.col("kept").rlike(r"[^\x20\x09-\x0D]"))
+    return unfolded(joined, documents.columns,
+                    F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

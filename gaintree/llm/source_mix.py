@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, table_path
 from .prefix_sums import running_totals
+from .whole_rows import folded, unfolded
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights dealt to the sources in code-point order, again and again.
@@ -85,15 +86,13 @@ def mixed_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
 
     A document taken in part keeps its first words, with their white space.
     """
-    taken = mix_sources(documents, seed).select(F.col("doc_id").alias("_id"), "size", "taken")
+    taken = mix_sources(documents, seed).where("taken > 0").select("doc_id", "size", "taken")
     words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
-                                 1, F.col("_words").cast("int")), "")
+                                 1, F.col("words").cast("int")), "")
     copies = F.transform(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")),
                          lambda k: F.least(F.col("size"), F.col("taken") - (k - 1) * F.col("size")))
-    return (documents.join(taken.where("taken > 0"), F.col("doc_id") == F.col("_id"))
-            .withColumn("_words", F.explode(copies))
-            .withColumn("text", F.when(F.col("_words") < F.col("size"), words).otherwise(F.col("text")))
-            .select(*documents.columns))
+    return unfolded(folded(documents).join(taken, "doc_id").withColumn("words", F.explode(copies)), documents.columns,
+                    F.when(F.col("words") < F.col("size"), words).otherwise(F.col("text")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
