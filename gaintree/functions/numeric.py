@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def as_int64(value: Column | str) -> Column:

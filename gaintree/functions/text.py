@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 #: A token: a maximal run of characters other than space, tab, CR, LF and form feed.
 TOKEN_PATTERN = r"[^ \t\r\n\f]+"
 #: A line without any token.
-BLANK_PATTERN = r"^[ \t\r\n\f]*$"
+BLANK_PATTERN = r"^[ \t\r\n\f]*\z"
 #: A non-empty value without any of the separator characters.
-WORD_PATTERN = r"^[^ \t\r\n\f]+$"
+WORD_PATTERN = r"^[^ \t\r\n\f]+\z"
 #: Characters removed from values before training and scoring.
 PARENTHESES = "()"
 

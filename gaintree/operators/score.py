@@ -134,8 +134,10 @@ def accuracy_sentence(correct: str = "correct", total: str = "total") -> Column:
 
 def prediction_line(prediction: str = "prediction", label: str = "label",
                     line: str = "line") -> Column:
-    """``prediction,label,line`` unquoted, with an empty prediction when unmatched."""
-    return F.concat_ws(",", F.coalesce(F.col(prediction), F.lit("")), F.col(label), F.col(line))
+    """``prediction,label,line`` unquoted, with an empty prediction when unmatched and an empty
+    label for a line that holds none."""
+    return F.concat_ws(",", F.coalesce(F.col(prediction), F.lit("")),
+                       F.coalesce(F.col(label), F.lit("")), F.col(line))
 
 
 def confusion(scored: DataFrame, keys: Sequence[str] = (), prediction: str = "prediction",

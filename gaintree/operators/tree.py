@@ -24,6 +24,7 @@ never with the number of nodes, and the finished tree is one scan.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 import uuid
 from dataclasses import dataclass
@@ -254,6 +255,12 @@ def expand_nodes(rows: DataFrame, splits: DataFrame, keys: Sequence[str] = (),
     return _expand(rows, splits, list(keys), n_splits, broadcast_limit)
 
 
+def _fingerprint(start: DataFrame, settings: tuple) -> str:
+    """A name for a training run, the same only for equal rows and settings."""
+    content = start.agg(F.count("*"), F.sum(F.xxhash64(*start.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((tuple(content), settings)).encode()).hexdigest()[:16]
+
+
 def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "features",
              label: str = "label", weight: str | None = None,
              candidates: Sequence[int] | None = None, max_depth: int | None = None,
@@ -267,10 +274,16 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
     child per value present.  Leaves predict the majority class, ties to the
     smallest.  ``max_depth`` stops expanding below that depth (nodes there
     keep their computed ``split_attr``).  With ``state_dir`` every finished
-    level is committed as a table, and a rerun resumes after the last one.
+    level is committed as a table below a folder named for the rows and
+    settings: a rerun of a stopped run resumes after its last level, and other
+    rows or settings start afresh.
     """
     keys = list(keys)
     spark = rows.sparkSession
+    start = collapse_rows(rows, keys, features, label, weight)
+    if state_dir:
+        settings = (keys, candidates and list(candidates), max_depth, keep_counts)
+        state_dir = f"{state_dir.rstrip('/')}/{_fingerprint(start, settings)}"
     store = _LevelStore(spark, state_dir)
     levels: list[int] = []
     count_levels: list[int] = []
@@ -282,7 +295,7 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
             count_levels.append(level)
         level += 1
     if level == 0:
-        open_rows = store.save(0, "open", collapse_rows(rows, keys, features, label, weight))
+        open_rows = store.save(0, "open", start)
     elif store.has(level - 1, "next"):
         open_rows = store.load(level - 1, "next")
     else:

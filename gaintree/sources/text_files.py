@@ -53,7 +53,7 @@ def read_conn_lines(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------- labeled text ---
 
 def _text_safe(c: Column, name: str) -> Column:
-    bad = c.isNull() | ~c.rlike(r"^[^ \t\r\n\f]+$")
+    bad = c.isNull() | ~c.rlike(r"^[^ \t\r\n\f]+\z")
     return F.when(bad, F.raise_error(F.concat(
         F.lit(f"{name} cannot be written as a text token: "), F.coalesce(c, F.lit("NULL"))))
     ).otherwise(c)

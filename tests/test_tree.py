@@ -153,22 +153,32 @@ def test_tree_ignores_duplication_and_partitioning(spark):
     assert {r["rows"] for r in two.nodes.filter("depth = 0").collect()} == {28}
 
 
-def test_resume_from_committed_levels(spark, tmp_path):
-    base = _rows(spark, WEATHER)
-    state = str(tmp_path / "state")
-    first = tr.fit_tree(base, ["set_name"], state_dir=state, max_depth=1)
-    assert first.nodes.count() == 4
-    # a rerun with the same state folder returns the committed levels without recomputing them
-    full = tr.fit_tree(base, ["set_name"], state_dir=state)
-    assert full.nodes.count() == 4
+def _paths(model) -> set:
+    return {(r["depth"], tuple(map(tuple, r["path"])), r["split_attr"], r["prediction"])
+            for r in model.nodes.collect()}
 
 
-def test_resume_after_interrupted_run(spark, tmp_path):
-    base = _rows(spark, WEATHER)
-    state = str(tmp_path / "state")
-    tr.fit_tree(base, ["set_name"], state_dir=state)
-    again = tr.fit_tree(base.filter(F.lit(False)), ["set_name"], state_dir=state)
-    assert again.nodes.count() == 8
+def test_state_of_other_rows_or_settings_is_not_used(spark, tmp_path):
+    base, state = _rows(spark, WEATHER), str(tmp_path / "state")
+    assert tr.fit_tree(base, ["set_name"], state_dir=state, max_depth=1).nodes.count() == 4
+    assert _paths(tr.fit_tree(base, ["set_name"], state_dir=state)) == _paths(tr.fit_tree(base, ["set_name"]))
+    fewer = base.limit(3)
+    assert _paths(tr.fit_tree(fewer, ["set_name"], state_dir=state)) == _paths(tr.fit_tree(fewer, ["set_name"]))
+
+
+def test_stopped_run_resumes_to_the_same_tree(spark, tmp_path, monkeypatch):
+    base, state = _rows(spark, WEATHER), str(tmp_path / "state")
+    commit = tr._LevelStore.commit
+
+    def stop_after_first(store, level):
+        commit(store, level)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tr._LevelStore, "commit", stop_after_first)
+    with pytest.raises(KeyboardInterrupt):
+        tr.fit_tree(base, ["set_name"], state_dir=state)
+    monkeypatch.undo()
+    assert _paths(tr.fit_tree(base, ["set_name"], state_dir=state)) == _paths(tr.fit_tree(base, ["set_name"]))
 
 
 def test_sensor_trees_match_brute_force(spark, sf0001):
