@@ -10,13 +10,11 @@ Plan (no cross join, no row id, repeats kept):
 * a rule's *shape* is its sorted list of attributes and its *key* the values
   at them; contradictory rules (one attribute, two values) never match and
   are dropped, and rules sharing shape and key keep only the latest;
-* the distinct feature vectors of the records meet the distinct shapes of
-  their model (a fan-out bounded by the model's shapes, shipped to the tasks
-  behind a size check), project their key, and equi-join the rules on
-  ``(model, shape, key)``;
-* the winning rule per distinct vector is joined back to the records on
-  ``(model, features)``; adaptive execution turns that join into a broadcast
-  when the decision table is small and splits hot keys when it is not.
+* records are first counted by distinct feature vector, and by whatever other
+  columns a report needs; each of these patterns meets the shapes of its
+  model, projects its key, and equi-joins the rules on ``(model, shape, key)``;
+* reports sum the weights of the scored patterns, so they read the records
+  once; only record-level results join the decisions back to the records.
 """
 
 from __future__ import annotations
@@ -26,11 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of (model, shape) pairs shipped to every task inside the plan.
-SHAPE_LITERAL_LIMIT = 5_000
-#: Largest number of (model, shape) pairs broadcast to the records' join.
-SHAPE_BROADCAST_LIMIT = 100_000
-
 
 def rule_shapes(rules: DataFrame) -> DataFrame:
     """Rules reduced to ``(model, shape, key, rule_id, prediction, n_rules)``,
@@ -47,76 +40,59 @@ def rule_shapes(rules: DataFrame) -> DataFrame:
                      F.col("_w.prediction").alias("prediction"), "n_rules"))
 
 
-def _shape_fanout(vectors: DataFrame, shapes: DataFrame, features: str) -> DataFrame:
-    """Each distinct vector with every shape of its model.
+def classify_patterns(records: DataFrame, rules: DataFrame, by: Sequence[str] = (),
+                      features: str = "features") -> DataFrame:
+    """Score the distinct ``(model, features, *by)`` patterns of the records.
 
-    The shapes are model metadata; when their number is within
-    :data:`SHAPE_LITERAL_LIMIT` they are shipped to every task inside the
-    expression (like a broadcast) and expanded with a generator, so no join
-    is planned.  Larger rule sets go through an equi-join on the model.
+    Adds ``w``, the number of records with the pattern, and ``rule_id``,
+    ``prediction`` and ``matches`` (0 when unmatched).  ``records`` needs a
+    ``model`` column naming the rule model that scores it; ``rules`` is
+    ``(model, rule_id, conditions, prediction)``.
     """
-    sample = shapes.limit(SHAPE_LITERAL_LIMIT + 1).collect()
-    if len(sample) > SHAPE_LITERAL_LIMIT:
-        n_shapes = shapes.count()
-        side = F.broadcast(shapes) if n_shapes <= SHAPE_BROADCAST_LIMIT else shapes
-        return vectors.join(side, "model")
-    per_model: dict[str, list[list[int]]] = {}
-    for row in sample:
-        per_model.setdefault(row["model"], []).append(list(row["shape"]))
-    if not per_model:
-        return vectors.select("model", features, F.lit(None).cast("array<int>").alias("shape")
-                              ).filter(F.lit(False))
-    entries = []
-    for model, model_shapes in per_model.items():
-        entries.append(F.lit(model))
-        entries.append(F.array(*[F.array(*[F.lit(int(i)) for i in shape]).cast("array<int>")
-                                 for shape in model_shapes]))
-    table = F.create_map(*entries)
-    return vectors.select("model", features,
-                          F.explode(F.try_element_at(table, F.col("model"))).alias("shape"))
-
-
-def decide(vectors: DataFrame, rules: DataFrame, features: str = "features") -> DataFrame:
-    """Winning rule per distinct ``(model, features)``: rule_id, prediction, matches."""
     shaped = rule_shapes(rules)
-    shapes = shaped.select("model", "shape").distinct()
-    feats = F.col(features)
-    probes = (_shape_fanout(vectors, shapes, features)
-              .filter(F.when(F.size("shape") == 0, F.lit(True))
-                       .otherwise(F.array_max("shape") < F.size(feats)))
-              .withColumn("key", F.transform("shape", lambda i: F.get(feats, i))))
-    hits = probes.join(shaped, ["model", "shape", "key"])
-    return (hits.groupBy("model", features)
-                .agg(F.max_by(F.struct("rule_id", "prediction"), "rule_id").alias("_w"),
-                     F.sum("n_rules").cast("long").alias("matches"))
-                .select("model", features, F.col("_w.rule_id").alias("rule_id"),
-                        F.col("_w.prediction").alias("prediction"), "matches"))
+    pattern = ["model", features, *by]
+    shapes = shaped.groupBy("model").agg(F.collect_set("shape").alias("_shapes"))
+    probes = (records.groupBy(*pattern).agg(F.count(F.lit(1)).cast("long").alias("w"))
+                     .join(shapes, "model", "left")
+                     .select(*pattern, "w", F.explode_outer("_shapes").alias("shape"))
+                     .withColumn("key", F.transform("shape", lambda i: F.get(F.col(features), i))))
+    return (probes.join(shaped, ["model", "shape", "key"], "left")
+                  .groupBy(*pattern, "w")
+                  .agg(F.max_by(F.struct("rule_id", "prediction"), "rule_id").alias("_w"),
+                       F.coalesce(F.sum("n_rules"), F.lit(0)).cast("long").alias("matches"))
+                  .select(*pattern, "w", F.col("_w.rule_id").alias("rule_id"),
+                          F.col("_w.prediction").alias("prediction"), "matches"))
 
 
 def classify(records: DataFrame, rules: DataFrame, features: str = "features") -> DataFrame:
     """Add ``rule_id``, ``prediction`` and ``matches`` (0 when unmatched) to every record.
 
-    ``records`` needs a ``model`` column naming the rule model that scores it
-    and a ``features`` array; ``rules`` is ``(model, rule_id, conditions,
-    prediction)``.  Exactly one output row per input row, duplicates included.
+    Takes what :func:`classify_patterns` takes.  Exactly one output row per
+    input row, duplicates included.
     """
-    vectors = records.select("model", features).filter(F.col("model").isNotNull()).distinct()
-    decisions = decide(vectors, rules, features)
+    decisions = (classify_patterns(records, rules, features=features)
+                 .filter(F.col("matches") > 0).drop("w"))
     return (records.join(decisions, ["model", features], "left")
                    .withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long")))
 
 
+def weight_where(condition: Column, weight: str | None = None) -> Column:
+    """Number of records that meet a condition, from rows that stand for ``weight`` records each."""
+    each = F.col(weight) if weight else F.lit(1)
+    return F.coalesce(F.sum(F.when(condition, each)), F.lit(0)).cast("long")
+
+
 def accuracy(scored: DataFrame, keys: Sequence[str] = (), prediction: str = "prediction",
-             label: str = "label") -> DataFrame:
+             label: str = "label", weight: str | None = None) -> DataFrame:
     """total, correct, unmatched (counted wrong) and accuracy_pct per group.
 
     ``accuracy_pct`` is ``100 * correct / total``, null when there is no row.
     """
     pred, lab = F.col(prediction), F.col(label)
     out = scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("long").alias("total"),
-        F.count_if(F.coalesce(pred == lab, F.lit(False))).cast("long").alias("correct"),
-        F.count_if(pred.isNull()).cast("long").alias("unmatched"))
+        weight_where(F.lit(True), weight).alias("total"),
+        weight_where(pred == lab, weight).alias("correct"),
+        weight_where(pred.isNull(), weight).alias("unmatched"))
     return out.withColumn("accuracy_pct", percent("correct", "total"))
 
 
@@ -141,18 +117,19 @@ def prediction_line(prediction: str = "prediction", label: str = "label",
 
 
 def confusion(scored: DataFrame, keys: Sequence[str] = (), prediction: str = "prediction",
-              label: str = "label") -> DataFrame:
+              label: str = "label", weight: str | None = None) -> DataFrame:
     """Rows per (label, prediction) pair, a null prediction for unmatched rows."""
     return (scored.groupBy(*keys, F.col(label).alias("label"), F.col(prediction).alias("prediction"))
-                  .agg(F.count(F.lit(1)).cast("long").alias("rows")))
+                  .agg(weight_where(F.lit(True), weight).alias("rows")))
 
 
-def rule_coverage(scored: DataFrame, rules: DataFrame, label: str = "label") -> DataFrame:
+def rule_coverage(scored: DataFrame, rules: DataFrame, label: str = "label",
+                  weight: str | None = None) -> DataFrame:
     """Per rule: rows it decides and how many of those it gets right (rules that never win: 0)."""
     won = (scored.filter(F.col("rule_id").isNotNull())
                  .groupBy("model", "rule_id")
-                 .agg(F.count(F.lit(1)).cast("long").alias("wins"),
-                      F.count_if(F.col("prediction") == F.col(label)).cast("long").alias("correct")))
+                 .agg(weight_where(F.lit(True), weight).alias("wins"),
+                      weight_where(F.col("prediction") == F.col(label), weight).alias("correct")))
     return (rules.select("model", "rule_id", "prediction")
                  .join(won, ["model", "rule_id"], "left")
                  .select("model", "rule_id", "prediction",

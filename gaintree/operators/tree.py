@@ -32,13 +32,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, path_exists, scratch_path, touch
+from ..session import path_exists, scratch_path, touch
 from .stats import RATIO_DIGITS, SENTINEL_VALUE, empty_path
 
-#: Largest number of open nodes whose split table is broadcast to the row join;
-#: above it the join is left to adaptive execution (shuffle, skew splitting).
-BROADCAST_NODE_LIMIT = 200_000
-
 
 @dataclass
 class TreeModel:
@@ -232,27 +228,18 @@ def _level_nodes(counts: DataFrame, keys: list[str], depth: int) -> DataFrame:
     return _sql_over(counts, "gaintree_counts", lambda v: _nodes_sql(v, keys, depth))
 
 
-def _expand(open_rows: DataFrame, splits: DataFrame, keys: list[str], n_splits: int,
-            broadcast_limit: int) -> DataFrame:
-    side = F.broadcast(splits) if n_splits <= broadcast_limit else splits
-    child = F.struct(F.col("split_attr").alias("attr"),
-                     F.get(F.col("features"), F.col("split_attr")).alias("value"))
-    return (open_rows.join(side, [*keys, "path"])
-                     .select(*keys, "features", "label", "w",
-                             F.array_append(F.col("path"), child).alias("path")))
-
-
-def expand_nodes(rows: DataFrame, splits: DataFrame, keys: Sequence[str] = (),
-                 broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
+def expand_nodes(rows: DataFrame, splits: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Route the rows of split nodes to their children.
 
     ``rows`` carry ``keys``, ``path`` and ``features``; ``splits`` holds
     ``keys``, ``path`` and the chosen ``split_attr``.  Each row's path grows by
-    ``(split_attr, its value)``; rows of nodes without a split drop out.  The
-    split table is broadcast when its row count is within ``broadcast_limit``.
+    ``(split_attr, its value)``; rows of nodes without a split drop out.
     """
-    n_splits = splits.count()
-    return _expand(rows, splits, list(keys), n_splits, broadcast_limit)
+    child = F.struct(F.col("split_attr").alias("attr"),
+                     F.get(F.col("features"), F.col("split_attr")).alias("value"))
+    return (rows.join(splits, [*keys, "path"])
+                .select(*keys, "features", "label", "w",
+                        F.array_append(F.col("path"), child).alias("path")))
 
 
 def _fingerprint(start: DataFrame, settings: tuple) -> str:
@@ -264,8 +251,7 @@ def _fingerprint(start: DataFrame, settings: tuple) -> str:
 def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "features",
              label: str = "label", weight: str | None = None,
              candidates: Sequence[int] | None = None, max_depth: int | None = None,
-             keep_counts: bool = False, state_dir: str | None = None,
-             broadcast_limit: int = BROADCAST_NODE_LIMIT) -> TreeModel:
+             keep_counts: bool = False, state_dir: str | None = None) -> TreeModel:
     """Grow the full, unpruned multiway tree of every ``keys`` group, breadth first.
 
     A node is a leaf when its rows share one class or no unused candidate
@@ -309,12 +295,10 @@ def fit_tree(rows: DataFrame, keys: Sequence[str] = (), features: str = "feature
         nodes = store.save(level, "nodes", _level_nodes(counts, keys, level))
         levels.append(level)
         splits = nodes.filter(F.col("split_attr").isNotNull()).select(*keys, "path", "split_attr")
-        n_splits = splits.count()
-        if n_splits == 0 or (max_depth is not None and level >= max_depth):
+        if splits.isEmpty() or (max_depth is not None and level >= max_depth):
             store.commit(level)
             break
-        open_rows = store.save(level, "next",
-                               _expand(open_rows, splits, keys, n_splits, broadcast_limit))
+        open_rows = store.save(level, "next", expand_nodes(open_rows, splits, keys))
         store.commit(level)
         level += 1
 
@@ -372,70 +356,38 @@ def extract_rules(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def classify_with_tree(records: DataFrame, nodes: DataFrame, keys: Sequence[str] = (),
-                       features: str = "features",
-                       broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
-    """Add ``rule_id``, ``prediction`` and ``matches`` (1, or 0 when unmatched) to every record.
+                       features: str = "features") -> DataFrame:
+    """Add ``prediction``, ``leaf`` and ``matches`` (1, or 0 when unmatched) to every record.
 
     Each record walks down its own tree (``keys`` pick the tree): at a split
     node its path grows by the split attribute and the record's value there;
-    it stops at a leaf, whose prediction and breadth-first ``rule_id`` it
-    takes, or at a value the node has no child for (unmatched, null
-    prediction).  This gives what scoring the tree's rules would, since the
-    leaves of a tree never overlap.
-
-    One walk step is one left join with the node table on ``(keys, path)``,
-    one per level of the deepest tree.  A node table within
-    ``broadcast_limit`` rows (a size the model sets, not the records) is
-    broadcast once and every step runs in the records' own tasks, with no
-    shuffle.  A larger one walks the distinct feature vectors with shuffle
-    joins instead and joins their outcome back to the records.
+    it stops at a leaf, whose prediction and path it takes, or at a value the
+    node has no child for (unmatched, null prediction and leaf).  This gives
+    what scoring the tree's rules would, since leaves never overlap.
+
+    Each level of the deepest tree is one left join with the nodes of that
+    level alone.  Levels near the root, where many records share a path, hold
+    few nodes, so Spark can send them to the records; records that have
+    stopped keep a path of another length and match nothing.
     """
     keys = list(keys)
-    leaf_ids = (leaf_nodes(nodes)
-                .select(*keys, "path", F.row_number().over(breadth_first_order(keys))
-                        .cast("long").alias("_rule")))
-    # written once (a model-sized table), so every walk step probes the same plain scan
-    # and one broadcast serves them all
-    table = cut_lineage(nodes.join(leaf_ids, [*keys, "path"], "left")
-                        .select(*keys, F.col("path").alias("_probe"),
-                                F.col("split_attr").alias("_split"),
-                                F.col("prediction").alias("_pred"), "_rule",
-                                F.lit(True).alias("_hit")), "tree-walk")
-    shape = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("d")).first()
-    n_nodes, max_depth = int(shape["n"]), shape["d"]
-    small = n_nodes <= broadcast_limit
-    side = F.broadcast(table) if small else table
-
-    walkers = records if small else records.select(*keys, features).distinct()
-    feats = F.col(features)
-    state = walkers.select("*", empty_path().alias("_path"), F.lit(True).alias("_open"),
-                           F.lit(None).cast("string").alias("prediction"),
-                           F.lit(None).cast("long").alias("rule_id"))
-    carried = [c for c in state.columns if c not in ("_path", "_open", "prediction", "rule_id")]
-    for _ in range(0 if max_depth is None else int(max_depth) + 1):
-        # a closed walker probes with null on the broadcast walk (no lookup); on the
-        # shuffled walk it keeps its own path, which spreads by hash where nulls would
-        # all meet in one partition, and matches nothing or a leaf that changes nothing
-        probe = state.withColumn("_probe", F.when(F.col("_open"), F.col("_path"))
-                                 if small else F.col("_path"))
-        step = probe.join(side, [*keys, "_probe"], "left")
-        opened = F.col("_open")
-        descend = opened & F.col("_hit").isNotNull() & F.col("_split").isNotNull()
-        at_leaf = opened & F.col("_hit").isNotNull() & F.col("_split").isNull()
-        child = F.struct(F.col("_split").alias("attr"), F.get(feats, F.col("_split")).alias("value"))
-        state = step.select(
-            *carried,
-            F.when(descend, F.array_append(F.col("_path"), child)).otherwise(F.col("_path"))
-             .alias("_path"),
-            descend.alias("_open"),
+    deepest = nodes.agg(F.max("depth")).first()[0]
+    state = records.select("*", empty_path().alias("_path"), F.lit(None).cast("string").alias("prediction"),
+                           F.lit(0).cast("long").alias("matches"))
+    split = F.col("_split")
+    child = F.struct(split.alias("attr"), F.get(F.col(features), split).alias("value"))
+    at_leaf = F.col("_hit").isNotNull() & split.isNull()
+    for depth in range(0 if deepest is None else deepest + 1):
+        level = nodes.filter(F.col("depth") == depth).select(
+            *keys, F.col("path").alias("_path"), F.col("split_attr").alias("_split"),
+            F.col("prediction").alias("_pred"), F.lit(True).alias("_hit"))
+        state = state.join(level, [*keys, "_path"], "left").select(
+            *records.columns,
+            F.when(split.isNotNull(), F.array_append("_path", child)).otherwise(F.col("_path")).alias("_path"),
             F.when(at_leaf, F.col("_pred")).otherwise(F.col("prediction")).alias("prediction"),
-            F.when(at_leaf, F.col("_rule")).otherwise(F.col("rule_id")).alias("rule_id"))
-    outcome = state.select(*carried, "prediction", "rule_id",
-                           F.col("rule_id").isNotNull().cast("long").alias("matches"))
-    if small:
-        return outcome
-    return (records.join(outcome, [*keys, features], "left")
-                   .withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long")))
+            F.when(at_leaf, F.lit(1)).otherwise(F.col("matches")).cast("long").alias("matches"))
+    return state.select(*records.columns, "prediction",
+                        F.when(F.col("matches") > 0, F.col("_path")).alias("leaf"), "matches")
 
 
 def tree_size(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -290,8 +290,8 @@ def train_score_conn(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_conn_tree(spark, data_dir)
     size = tr.tree_size(model.nodes, []).select("nodes", F.col("leaves").alias("rules"))
     train = model.nodes.filter(F.col("depth") == 0).select(F.col("rows").alias("train_rows"))
-    scored = score_with_tree(_holdout_rows(spark, data_dir), model)
-    acc = sc.accuracy(scored).select(F.col("total").alias("test_rows"), "correct", "unmatched")
+    patterns = tr.collapse_rows(_holdout_rows(spark, data_dir), []).drop("path")
+    acc = sc.accuracy(score_with_tree(patterns, model), weight="w").select(F.col("total").alias("test_rows"), "correct", "unmatched")
     out = train.join(size, how="inner").join(acc, how="inner")
     return out.select("train_rows", "nodes", "rules", "test_rows", "correct", "unmatched",
                       sc.percent("correct", "test_rows").alias("accuracy_pct"))
@@ -305,7 +305,7 @@ def sensor_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = fit_conn_tree(spark, data_dir, keys=("sensor",))
     rows = training_rows(conn_holdout(spark, data_dir), keep=("record_id", "sensor"))
-    scored = score_with_tree(rows.filter(F.col("sensor").isNotNull()), model)
-    acc = sc.accuracy(scored, ["sensor"])
+    patterns = tr.collapse_rows(rows.filter(F.col("sensor").isNotNull()), ["sensor"]).drop("path")
+    acc = sc.accuracy(score_with_tree(patterns, model), ["sensor"], weight="w")
     return acc.select("sensor", F.col("total").alias("test_rows"), "correct", "unmatched",
                       "accuracy_pct")

@@ -16,6 +16,7 @@ from ..operators import rules as rl
 from ..operators import score as sc
 from ..operators import stats as st
 from ..operators import tree as tr
+from ..session import cut_lineage
 from ..sources.tables import labeled_records, rule_lines
 
 SET = ["set_name"]
@@ -198,44 +199,32 @@ def export_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.sorted_count_lines(counts, ["set_name", "node_id"])
 
 
-def tree_rules(nodes: DataFrame, keys) -> DataFrame:
-    """Leaves of trained trees as a rule model per ``keys`` group (model = the group)."""
-    rules = tr.extract_rules(nodes, keys)
-    return rules.select(*keys, "rule_id", "conditions", "prediction", "depth", "rows")
-
-
-def _score_with_tree(rows: DataFrame, nodes: DataFrame, keys) -> DataFrame:
-    return tr.classify_with_tree(rows, nodes, keys)
-
-
 def training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir)
-    scored = _score_with_tree(rows, fit(spark, data_dir).nodes, SET)
+    patterns = tr.collapse_rows(training_rows(spark, data_dir), SET).drop("path")
+    scored = tr.classify_with_tree(patterns, fit(spark, data_dir).nodes, SET)
     return scored.groupBy("set_name").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(F.col("prediction") == F.col("label")).cast("long").alias("correct"),
-        F.count_if(F.col("matches") == 0).cast("long").alias("unmatched"),
-        F.count_if(F.col("matches") > 1).cast("long").alias("multi"))
+        sc.weight_where(F.lit(True), "w").alias("rows"),
+        sc.weight_where(F.col("prediction") == F.col("label"), "w").alias("correct"),
+        sc.weight_where(F.col("matches") == 0, "w").alias("unmatched"),
+        sc.weight_where(F.col("matches") > 1, "w").alias("multi"))
 
 
 def kfold_tree_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validated accuracy: fold k = rows with line_id % folds = k; every
-    (set, fold) tree is trained on the other folds, all 15 trees side by side."""
-    rows = usable(spark, data_dir).withColumn("own_fold", F.pmod("line_id", F.lit(folds)).cast("int"))
-    patterns = (rows.groupBy("set_name", "own_fold", "features", "label")
-                    .agg(F.count(F.lit(1)).cast("long").alias("w")))
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("own_fold"))
-    train = patterns.select("set_name", F.explode(others).alias("fold"), "features", "label", "w")
+    (set, fold) tree is trained on the other folds, all 15 trees side by side.
+
+    The lines are read once, into counted patterns that train and test the trees."""
+    rows = usable(spark, data_dir).withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int"))
     keys = ["set_name", "fold"]
-    model = tr.fit_tree(train, keys, weight="w")
-    test = rows.withColumn("fold", F.col("own_fold"))
-    scored = _score_with_tree(test, model.nodes, keys)
-    acc = sc.accuracy(scored, keys).withColumnRenamed("total", "test_rows")
-    sizes = train.groupBy(*keys).agg(F.sum("w").cast("long").alias("train_rows"))
+    patterns = cut_lineage(tr.collapse_rows(rows, keys).drop("path"), "patterns")
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    train = patterns.select("set_name", F.explode(others).alias("fold"), "features", "label", "w")
+    nodes = tr.fit_tree(train, keys, weight="w").nodes
+    acc = sc.accuracy(tr.classify_with_tree(patterns, nodes, keys), keys, weight="w")
+    sizes = nodes.filter(F.col("depth") == 0).select(*keys, F.col("rows").alias("train_rows"))
     return (acc.join(sizes, keys, "left")
-               .select("set_name", F.col("fold").cast("int").alias("fold"),
-                       F.coalesce("train_rows", F.lit(0)).cast("long").alias("train_rows"),
-                       "test_rows", "correct", "unmatched", "accuracy_pct"))
+               .select(*keys, F.coalesce("train_rows", F.lit(0)).cast("long").alias("train_rows"),
+                       F.col("total").alias("test_rows"), "correct", "unmatched", "accuracy_pct"))
 
 
 def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,8 +282,7 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "set_name", F.substring_index("model", "_", 1))
     rows = lab.parse_labeled(labeled_records(spark, data_dir), strip=True).filter(lab.is_test_row())
     records = rows.join(models, "set_name")
-    scored = sc.classify(records, rules)
-    acc = sc.accuracy(scored, ["model"])
+    acc = sc.accuracy(sc.classify_patterns(records, rules, ["label"]), ["model"], weight="w")
     used = rules.groupBy("model").agg(F.count(F.lit(1)).cast("long").alias("rules"))
     return (models.join(used, "model", "left").join(acc, "model", "left")
                   .select("model", F.coalesce("rules", F.lit(0)).cast("long").alias("rules"),

@@ -220,8 +220,8 @@ def test_trees_on_odd_rows_match_brute_force(spark, odd_dir):
 
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
 def test_tree_walk_equals_rule_scoring(spark, request, tables):
-    """Walking rows down the tree gives what the tree's rule list gives, on both
-    the broadcast walk and the shuffled walk of distinct vectors."""
+    """Walking rows down the tree gives what the tree's rule list gives, whether Spark
+    broadcasts the nodes or shuffles them."""
     data_dir = request.getfixturevalue(tables)
     model = labeled.fit(spark, data_dir)
     rows = labeled.test_rows(spark, data_dir).union(labeled.training_rows(spark, data_dir))
@@ -231,16 +231,25 @@ def test_tree_walk_equals_rule_scoring(spark, request, tables):
         "line_id long, set_name string, line string"))
     rows = rows.unionByName(extra, allowMissingColumns=True).select("set_name", "features", "label")
     rules = tr.extract_rules(model.nodes, ["set_name"]).withColumn("model", F.col("set_name"))
-    by_rules = sc.classify(rows.withColumn("model", F.col("set_name")), rules)
+    by_rules = (sc.classify(rows.withColumn("model", F.col("set_name")), rules)
+                .join(rules.select("model", "rule_id", F.col("conditions").alias("leaf")),
+                      ["model", "rule_id"], "left"))
 
     def outcome(df):
         return sorted((r["set_name"], tuple(r["features"] or ()), r["label"], r["prediction"],
-                       r["rule_id"], r["matches"])
+                       str(r["leaf"]), r["matches"])
                       for r in df.select("set_name", "features", "label", "prediction",
-                                         "rule_id", "matches").collect())
+                                         "leaf", "matches").collect())
 
     expected = outcome(by_rules)
     assert outcome(tr.classify_with_tree(rows, model.nodes, ["set_name"])) == expected
-    assert outcome(tr.classify_with_tree(rows, model.nodes, ["set_name"],
-                                         broadcast_limit=0)) == expected
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        assert outcome(tr.classify_with_tree(rows, model.nodes, ["set_name"])) == expected
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
     assert any(m == 0 for *_, m in expected) and any(m == 1 for *_, m in expected)
