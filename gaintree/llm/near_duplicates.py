@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, table_path
 from .components import connected_components
+from .id_filter import likely_among
 from .shingle_sketch import BUCKETS, estimate, fingerprints, shingles, sketches
 from .text_bytes import blocks, utf8
 
@@ -143,7 +144,8 @@ def confirmed_links(documents: DataFrame, first: DataFrame, members: DataFrame)
                      pa.array([data[i] for i in some], pa.binary())], ["grp", "doc_id", "found"])
 
     wanted = families.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("grp").alias("groups"))
-    full = (documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"))
+    texts = likely_among(documents.select("doc_id", "text"), families)
+    full = (texts.join(wanted, F.col("doc_id") == F.col("_id"))
             .select("doc_id", "text", "groups").mapInArrow(sets, "grp bigint, doc_id bigint, found binary"))
     return _in_tasks(full, rows).applyInArrow(lambda t: _confirm(t), "a bigint, b bigint")
 
