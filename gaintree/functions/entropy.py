@@ -1,30 +1,24 @@
-"""Entropy arithmetic in bits, written so that it fits a single aggregation.
+"""Entropy arithmetic in bits.
 
-For counts c_i with total t, H = sum (c_i/t) log2(t/c_i) = log2(t) - sum(c_i log2 c_i) / t.
-The second form needs only the two sums ``t`` and ``sum(c log2 c)``, so the
-statistics of a tree node are plain partial/final hash aggregates with no
-window and no join, whatever the skew of the node sizes.
+For counts c_i with total t, H = sum(c_i log2(t / c_i)) / t.  Every term is positive, so
+the sum stays exact to the last digits even where one count holds nearly all of t.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .text import col_of
 
 
-def plogp(n: Column | str) -> Column:
-    """n * log2(n) for a positive count (0 for 0)."""
+def surprise(n: Column | str, total: Column | str) -> Column:
+    """n * log2(total / n) for a positive count (0 for 0)."""
     c = col_of(n).cast("double")
-    return F.when(c > 0, c * F.log2(c)).otherwise(F.lit(0.0))
-
-
-def entropy_from_sums(total: Column | str, sum_plogp: Column | str) -> Column:
-    """Entropy in bits from ``t`` and ``sum(c log2 c)``; never below 0, null for t = 0."""
-    t = col_of(total).cast("double")
-    h = F.log2(t) - col_of(sum_plogp) / t
-    return F.when(t > 0, F.greatest(h, F.lit(0.0)))
+    rest = (col_of(total) - col_of(n)).cast("double")
+    return F.when(c > 0, c * F.log1p(rest / c) / F.lit(math.log(2))).otherwise(F.lit(0.0))
 
 
 def rounded_ratio(value: Column | str, digits: int = 9) -> Column:

@@ -4,10 +4,10 @@ Everything is computed from a *counts* table, one row per node, attribute,
 value and class with the number ``n`` of rows in that cell.  A node is named
 by any list of key columns (``node_cols``): a data set at the root, a
 ``(set_name, path)`` pair while training, or ``(run, node_id)`` for exported
-count files.  All statistics are grouped aggregations built from the sums
-``sum(n)`` and ``sum(n log2 n)`` (see :mod:`gaintree.functions.entropy`), so
-each is a partial + final hash aggregate: a hot node never lands whole in one
-task before its rows are combined, and no window or cross join is needed.
+count files.  Statistics are
+sums over this small table, which is best saved before use, since class totals
+and branches each read it.  Windows hold the classes of one node or branch;
+totals over many values are aggregated and joined back.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.entropy import entropy_from_sums, plogp, rounded_ratio
+from ..functions.entropy import rounded_ratio, surprise
 
 #: Value written for the class-total line of a node whose attributes are all used.
 SENTINEL_VALUE = "null"
@@ -114,17 +114,15 @@ def class_totals(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
 
 def node_summary(totals: DataFrame, node_cols: Sequence[str]) -> DataFrame:
     """rows, classes, entropy (bits) and majority class (ties to the smallest) per node."""
+    node = Window.partitionBy(*node_cols)
     return (totals.filter(F.col("n") > 0)
+                  .withColumn("_t", F.sum("n").over(node))
                   .groupBy(*node_cols)
                   .agg(F.sum("n").cast("long").alias("rows"),
                        F.count(F.lit(1)).cast("int").alias("classes"),
-                       F.sum(plogp("n")).alias("_plogp"),
+                       (F.sum(surprise("n", "_t")) / F.sum("n")).alias("entropy"),
                        F.min_by("label", F.struct((-F.col("n")).alias("k"),
-                                                   F.col("label").alias("l"))).alias("prediction"))
-                  .withColumn("entropy",
-                              F.when(F.col("classes") <= 1, F.lit(0.0))
-                               .otherwise(entropy_from_sums("rows", "_plogp")))
-                  .drop("_plogp"))
+                                                   F.col("label").alias("l"))).alias("prediction")))
 
 
 def majority_label(totals: DataFrame, node_cols: Sequence[str]) -> DataFrame:
@@ -135,19 +133,18 @@ def majority_label(totals: DataFrame, node_cols: Sequence[str]) -> DataFrame:
 # -------------------------------------------------- attribute-level stats ---
 
 def branch_sums(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
-    """Per (node, attr, value): branch size ``nv`` and ``sum(n log2 n)`` over its classes."""
-    return (counts.groupBy(*node_cols, "attr", "value")
-                  .agg(F.sum("n").cast("long").alias("nv"),
-                       F.sum(plogp("n")).alias("_splogp"),
-                       F.count(F.lit(1)).alias("_k")))
+    """Per (node, attr, value): branch size ``nv`` and ``_bits``, its size times its entropy."""
+    branch = [*node_cols, "attr", "value"]
+    return (counts.withColumn("_nv", F.sum("n").over(Window.partitionBy(*branch)))
+                  .groupBy(*branch)
+                  .agg(F.sum("n").cast("long").alias("nv"), F.sum(surprise("n", "_nv")).alias("_bits")))
 
 
 def branch_stats(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
     """Size and class entropy of every branch (node, attr, value)."""
-    b = branch_sums(counts, node_cols)
-    return b.select(*node_cols, "attr", "value", F.col("nv").alias("n"),
-                    F.when(F.col("_k") <= 1, F.lit(0.0))
-                     .otherwise(entropy_from_sums("nv", "_splogp")).alias("entropy"))
+    return branch_sums(counts, node_cols).select(
+        *node_cols, "attr", "value", F.col("nv").alias("n"),
+        F.when(F.col("nv") > 0, F.col("_bits") / F.col("nv")).alias("entropy"))
 
 
 def attribute_values(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:
@@ -165,23 +162,18 @@ def attribute_stats(counts: DataFrame, node_cols: Sequence[str],
     constant attribute).  ``node_entropy`` (node_cols + ``entropy``) supplies
     the class entropy; by default it comes from the counts' own class totals.
     The node entropy reaches its attributes through a union and a window over
-    the node's few attribute rows, so no join is planned, not even for a
-    single node.
+    the node's few attribute rows.
     """
     if node_entropy is None:
         node_entropy = node_summary(class_totals(counts, node_cols), node_cols)
     b = branch_sums(counts, node_cols)
-    a = (b.groupBy(*node_cols, "attr")
-          .agg(F.sum("nv").cast("long").alias("t"),
-               F.count(F.lit(1)).cast("int").alias("n_values"),
-               F.sum(plogp("nv") - F.col("_splogp")).alias("_cond"),
-               F.sum(plogp("nv")).alias("_split")))
-    t = F.col("t").cast("double")
-    a = (a.withColumn("cond_entropy", F.greatest(F.col("_cond") / t, F.lit(0.0)))
-          .withColumn("split_info",
-                      F.when(F.col("n_values") <= 1, F.lit(0.0))
-                       .otherwise(entropy_from_sums("t", "_split")))
-          .drop("_cond", "_split")
+    attribute = [*node_cols, "attr"]
+    totals = counts.groupBy(*attribute).agg(F.sum("n").cast("long").alias("t"))
+    a = (b.join(totals, attribute)
+          .groupBy(*attribute, "t")
+          .agg(F.count(F.lit(1)).cast("int").alias("n_values"),
+               (F.sum("_bits") / F.col("t")).alias("cond_entropy"),
+               (F.sum(surprise("nv", "t")) / F.col("t")).alias("split_info"))
           .withColumn("_node_h", F.lit(None).cast("double")))
     e = node_entropy.select(*node_cols, F.lit(None).cast("int").alias("attr"),
                             F.col("entropy").cast("double").alias("_node_h"))
@@ -205,13 +197,10 @@ def best_split(stats: DataFrame, node_cols: Sequence[str], digits: int = RATIO_D
     (``n_values``), never by a floating-point one.
     """
     key = F.struct(rounded_ratio("gain_ratio", digits).alias("r"), F.col("attr").alias("a"))
-    cand = stats.filter(F.col("n_values") >= 2)
-    best = (cand.groupBy(*node_cols)
-                .agg(F.max_by(F.struct("attr", "gain_ratio"), key).alias("_b"))
-                .select(*node_cols, F.col("_b.attr").alias("split_attr"),
-                        F.col("_b.gain_ratio").alias("gain_ratio")))
-    nodes = stats.select(*node_cols).distinct()
-    return nodes.join(best, list(node_cols), "left")
+    best = F.max_by(F.struct("attr", "gain_ratio"), F.when(F.col("n_values") >= 2, key))
+    return (stats.groupBy(*node_cols).agg(best.alias("_b"))
+                 .select(*node_cols, F.col("_b.attr").alias("split_attr"),
+                         F.col("_b.gain_ratio").alias("gain_ratio")))
 
 
 def sorted_count_lines(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame:

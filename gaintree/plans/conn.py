@@ -16,6 +16,7 @@ from ..operators import prepare as pp
 from ..operators import score as sc
 from ..operators import stats as st
 from ..operators import tree as tr
+from ..session import cut_lineage
 from ..sources.tables import conn_holdout, conn_records
 
 #: Candidate attributes of the original trainer, which only ever considered the first six.
@@ -165,7 +166,7 @@ def _ranked(stats: DataFrame, keys=()) -> DataFrame:
 def conn_attribute_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain ratio of every prepared attribute at the root, ranked (the entry query)."""
     rows = training_rows(conn_records(spark, data_dir))
-    counts = st.value_class_counts(rows, [], sentinel=False)
+    counts = cut_lineage(st.value_class_counts(rows, [], sentinel=False), "counts")
     stats = st.attribute_stats(counts, [])
     return _ranked(stats).select("attr", "name", "gain", "split_info", "gain_ratio", "rank")
 
@@ -174,16 +175,16 @@ def gain_ratio_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training_rows(conn_records(spark, data_dir), keep=("record_id", "captured_at"))
     rows = rows.filter(F.col("captured_at").isNotNull()).withColumn(
         "day", utc_date("captured_at"))
-    counts = st.value_class_counts(rows, ["day"], sentinel=False)
+    counts = cut_lineage(st.value_class_counts(rows, ["day"], sentinel=False), "counts")
     stats = st.attribute_stats(counts, ["day"])
     return stats.select("day", "attr", F.col("t").alias("rows"), "gain_ratio")
 
 
 def sampled_gain_ratio(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
                        seed: int = 7) -> DataFrame:
-    """Attribute ranking estimated on a Bernoulli sample of the prepared capture log."""
-    rows = training_rows(conn_records(spark, data_dir)).sample(fraction=fraction, seed=seed)
-    counts = st.value_class_counts(rows, [], sentinel=False)
+    """Attribute ranking estimated on a Bernoulli sample of the capture log, drawn before parsing."""
+    rows = training_rows(conn_records(spark, data_dir).sample(fraction=fraction, seed=seed))
+    counts = cut_lineage(st.value_class_counts(rows, [], sentinel=False), "counts")
     stats = st.attribute_stats(counts, [])
     return _ranked(stats).select("attr", "name", F.col("t").alias("sample_rows"), "gain",
                                  "gain_ratio", "rank")

@@ -108,8 +108,7 @@ def branch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attr_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = root_counts(spark, data_dir)
-    return st.attribute_stats(counts, SET, node_entropy=_root_summary(spark, data_dir))
+    return st.attribute_stats(cut_lineage(root_counts(spark, data_dir), "counts"), SET)
 
 
 def conditional_entropy(spark: SparkSession, data_dir: str) -> DataFrame:

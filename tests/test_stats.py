@@ -64,3 +64,24 @@ def test_strip_parentheses_columns(spark):
     df = spark.createDataFrame([("p(rivate)", ["a(b)", "()"])], "v string, t array<string>")
     row = lab.strip_parentheses(df, ["v", "t"]).first()
     assert row["v"] == "private" and row["t"] == ["ab", ""]
+
+
+def test_ratio_stays_exact_over_a_billion_rows(spark):
+    """Two attributes that split alike tie, and the ratio has all its digits."""
+    from decimal import Decimal, getcontext
+
+    getcontext().prec = 50
+    cells = [("a", "no", 10**9), ("b", "yes", 3), ("b", "no", 2)]
+    rows = spark.createDataFrame([([v, v], label, n) for v, label, n in cells],
+                                 "features array<string>, label string, w long")
+    stats = st.attribute_stats(st.value_class_counts(rows, [], weight="w", sentinel=False), [])
+
+    def entropy(*counts):
+        t = Decimal(sum(counts))
+        return sum(c / t * (t / c).ln() / Decimal(2).ln() for c in map(Decimal, counts))
+
+    total = 10**9 + 5
+    gain = entropy(10**9 + 2, 3) - entropy(3, 2) * 5 / total
+    expected = float(gain / entropy(10**9, 5))
+    assert [r["gain_ratio"] for r in stats.collect()] == pytest.approx([expected] * 2, abs=1e-9)
+    assert st.best_split(stats, []).first()["split_attr"] == 1
