@@ -39,8 +39,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Tokenize the documents and place them, token ids included, in training sequences.
+
+    Earlier stages cut and repeat texts, so the ids cannot be found again from the input.
+    """
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), with_ids=True)
 
 
 STAGES = [

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gaintree.llm import warc_records
 from gaintree.llm.language_id import keep_known_languages, learn_languages, predict_languages
 from gaintree.llm.quality_classifier import learn_quality, score_quality
@@ -111,6 +113,13 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(empty(spark), path).count() == 0
 
 
+def test_pipeline_ends_in_sequences_of_token_ids(spark):
+    rows = corpus_pipeline.packed_sequences(spark, documents(spark), "").collect()
+    assert rows
+    for r in rows:
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+
+
 def test_best_fit_fills_gaps_exactly():
     # three documents of 6 leave gaps of 4; two of 4 and two of 2 fill them
     assert best_fit_rounds({6: 3, 4: 2, 2: 5}, 10).tolist() == [
