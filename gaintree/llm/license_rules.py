@@ -37,8 +37,10 @@ epl | eclipse public license | made available under the terms of the eclipse pub
 epl | eclipse public license | this program is provided under the terms of the eclipse public license
 cddl | common development and distribution license | subject to the terms of the common development and distribution license
 cpl | common public license | made available under the terms of the common public license
-eupl | european union public licence | licensed under the (eupl|european union public licence)
-artistic | artistic license | (released|distributed|licensed|available) under (the )?(same terms as perl|artistic license)
+eupl | european union public licence | licensed under the european union public licence
+eupl | eupl | licensed under the eupl
+artistic | artistic license | (released|distributed|licensed|available) under (the )?artistic license
+artistic | same terms as perl | (released|distributed|licensed|available) under (the )?same terms as perl
 artistic | same terms as perl | redistribute it and or modify it under the same terms as perl itself
 zlib | this software is provided as is | this software is provided as is without any express or implied warranty in no event will the authors be held liable
 boost | boost software license | distributed under the boost software license( version 1 0)?
@@ -55,14 +57,15 @@ gfdl | free documentation license | permission is granted to copy distribute and
 odbl | open database license | made available under the open database license
 odc-by | open data commons attribution license | made available under the open data commons attribution license
 pddl | public domain dedication and license | made available under the public domain dedication and license
-openrail | open rail | licensed under (the )?[^ ]*( )?open rail ?(m|s|d)?( license)?
+openrail | licensed under | licensed under (the )?[^ ]*( )?open rail ?(m|s|d)?( license)?
 llama | community license agreement | llama [0-9]( [0-9])? community license agreement
 cc-by | creative commons attribution | (this work|this article|this page|content|text) is (licensed|available|distributed) under (a |the )?creative commons attribution( [1-4] [05])?( international| unported| generic)?( public)? license
 cc-by-sa | attribution sharealike | (licensed|available|distributed) under (a |the )?creative commons attribution sharealike( [1-4] [05])?( international| unported| generic)?( license)?
 cc-by-nc | attribution noncommercial | (licensed|available|distributed) under (a |the )?creative commons attribution noncommercial( [1-4] [05])?( international| unported| generic)?( license)?
 cc-by-nd | attribution noderivatives | (licensed|available|distributed) under (a |the )?creative commons attribution noderivatives( [1-4] [05])?( international| unported| generic)?( license)?
 all-rights-reserved | all rights reserved | (copyright|c) ([^ ]+ ){1,8}all rights reserved
-no-redistribution | may not be | (may|must) not be (reproduced|republished|redistributed|copied) (or [^ ]+ )?without (the )?(prior |express )?(prior )?(written )?(permission|consent)
+no-redistribution | may not be | may not be (reproduced|republished|redistributed|copied) (or [^ ]+ )?without (the )?(prior |express )?(prior )?(written )?(permission|consent)
+no-redistribution | must not be | must not be (reproduced|republished|redistributed|copied) (or [^ ]+ )?without (the )?(prior |express )?(prior )?(written )?(permission|consent)
 proprietary | confidential and proprietary | (this (document|software|file) is )?confidential and proprietary( information)?( of [^ ]+)?
 """
 
@@ -72,8 +75,8 @@ mit | mit license | (the )?(expat )?mit license
 mit | mit licence | (the )?mit licence
 mit | x11 license | x11 license
 isc | isc license | isc license
-apache | apache license | (the )?apache (software )?license( version)?( [12])?( [01])?
-apache | apache software license | apache software license( version)?( [12])?( [01])?
+apache | apache license | (the )?apache license( version)?( [12])?( [01])?
+apache | apache software license | (the )?apache software license( version)?( [12])?( [01])?
 apache | apache 2 | apache 2( 0)?( license)?
 bsd | bsd license | (new |modified |simplified |revised |original )?([234] clause )?bsd license
 bsd | clause bsd | [234] clause bsd
@@ -97,7 +100,8 @@ cpal | common public attribution license | common public attribution license( ve
 eupl | european union public licence | european union public licence( v)?( 1 [012])?
 eupl | eupl | eupl( v)?( ?1 [012])?
 artistic | artistic license | artistic license( [12] 0)?
-zlib | zlib license | (zlib|zlib libpng) license
+zlib | zlib license | zlib license
+zlib | zlib libpng license | zlib libpng license
 libpng | libpng license | libpng license
 boost | boost software license | boost software license( version)?( 1 0)?
 unlicense | unlicense | (the )?unlicense
@@ -134,7 +138,9 @@ elastic | elastic license | elastic license( 2 0)?
 polyform | polyform | polyform [^ ]+ license( 1 0 0)?
 commons-clause | commons clause | commons clause( license)?( condition)?
 openrail | openrail | (creativeml |bigscience |bigcode )?openrail( ?[+]{0,2}m)?( license)?
-llama | llama license | llama [23]?( )?license
+llama | llama license | llama license
+llama | llama 2 | llama 2 ?license
+llama | llama 3 | llama 3 ?license
 gemma | gemma terms of use | gemma terms of use
 ogl | open government licence | open government licence( v)?( ?[123])?( 0)?
 ogl-ca | open government licence canada | open government licence canada

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from re import _parser
 
 from gaintree.llm.license_scan import BASE_PHRASES, gates, scan_licenses
 from gaintree.llm.license_rules import rules
@@ -114,3 +115,41 @@ def test_licenses(spark):
     assert [r[6] for r in rows[3:]] == ["cc-by-nc", "", "all-rights-reserved"]
     found = [f" {keyword}" for _, keyword, _, _ in rules()] + list(BASE_PHRASES.values())
     assert all(any(g in keyword for g in gates(found)) for keyword in found)
+
+
+def examples(expression) -> list[str]:
+    """Texts a parsed expression matches: all alternatives, each repeat at its least and once more."""
+    found = [""]
+    for kind, value in expression:
+        match str(kind):
+            case "LITERAL":
+                own = [chr(value)]
+            case "NOT_LITERAL":
+                own = ["x"]
+            case "IN":
+                own = [chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))]
+            case "BRANCH":
+                own = [text for branch in value[1] for text in examples(branch)]
+            case "SUBPATTERN":
+                own = examples(value[-1])
+            case "MAX_REPEAT":
+                least, most, body = value
+                own = [text * n for text in examples(body) for n in {least, min(least + 1, most)}]
+        found = [a + b for a in found for b in own]
+    return found
+
+
+def test_every_match_of_a_license_rule_holds_its_keyword():
+    for _, keyword, _, pattern in rules():
+        for text in examples(_parser.parse(pattern)):
+            assert re.fullmatch(pattern, text) and f" {keyword}" in f" {text} ", (keyword, text)
+
+
+def test_licenses_named_by_any_alternative(spark):
+    # sentences made up for the test
+    made = {"It must not be reproduced without permission.": ("no-redistribution", 1.0),
+            "Released under the same terms as Perl.": ("artistic", 1.0), "Licensed under the EUPL.": ("eupl", 1.0),
+            "Licensed under the BigOpen RAIL-M license": ("openrail", 1.0), "Llama 2 license": ("llama", 2 / 3),
+            "zlib/libpng license": ("zlib", 2 / 3), "The Apache Software License": ("apache", 2 / 3)}
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id int, text string")
+    assert [(r.labels, r.score) for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(made.values())
