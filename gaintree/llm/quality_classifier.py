@@ -19,10 +19,9 @@ from ..session import table_path
 from .sampling import bounded_sample
 from .text_bytes import blocks, hashes, sums_by_text, utf8, word_bounds
 
-#: Bounds of the sample that the model is fitted on: rows of either kind, and
-#: characters of each text.  Scores are computed on whole texts.
+#: Bound of the sample that the model is fitted on: rows of either kind, with whole
+#: texts, since poor text may start late in a document.
 SAMPLE_ROWS = 4000
-SAMPLE_CHARS = 5000
 #: Scores from here on predict good quality.
 THRESHOLD = 0.7
 
@@ -163,7 +162,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Fit the model on samples of good documents and of all documents' texts."""
     good = bounded_sample(labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct(),
                           "_id", SAMPLE_ROWS)
-    texts = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     positive = texts.join(good, F.col("doc_id") == F.col("_id"), "left_semi").select("text").toArrow()
     unlabelled = bounded_sample(texts, "doc_id", SAMPLE_ROWS).select("text").toArrow()
     return fit_quality(positive["text"].combine_chunks(), unlabelled["text"].combine_chunks())

@@ -51,6 +51,17 @@ def test_quality_of_new_texts(spark):
     assert score_quality(empty(spark), learn_quality(empty(spark), docs)).count() == 0
 
 
+def test_quality_is_learned_from_the_ends_of_long_texts_too(spark):
+    rng = random.Random(6)
+    end = lambda good: sentences(rng, 600) if good else sentences(rng, 600).replace(" ", "$$ ").upper()
+    rows = [(i, sentences(rng, 1500) + " " + end(i % 4 > 0), int(i % 4 > 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int").repartition(8)
+    known = docs.where("doc_id < 400")
+    weights = learn_quality(known, known.select("doc_id", "quality"))
+    found = {r.doc_id: r.score for r in score_quality(docs.where("doc_id >= 400"), weights).collect()}
+    assert np.mean([(found[i] >= 0.7) == bool(good) for i, _, good in rows[400:]]) > 0.95
+
+
 def test_neighbours_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 16)).astype(np.float32)
