@@ -16,6 +16,8 @@ JOBS = {
     "export-counts": lambda s, a: jobs.export_counts_job(s, a.data, a.out),
     "score": lambda s, a: jobs.score_job(s, a.data, a.out),
     "train-score-conn": lambda s, a: jobs.train_score_conn_job(s, a.data, a.out, a.state),
+    "text-files": lambda s, a: jobs.text_files_to_accuracy(s, a.data, a.out).first().asDict(),
+    "train-pruned": lambda s, a: jobs.prune_job(s, a.data, a.out),
     "dedupe": lambda s, a: jobs.dedupe_job(s, a.data, a.out),
     "train-conn": lambda s, a: jobs.train_conn_job(s, a.data, a.out, a.state),
     "train-conn-six": lambda s, a: jobs.train_conn_job(s, a.data, a.out, a.state,

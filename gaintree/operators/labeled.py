@@ -72,6 +72,22 @@ def usable_rows(df: DataFrame, line_col: str = "line", set_col: str = "set_name"
               .drop("_tokens"))
 
 
+def common_width_rows(df: DataFrame, line_col: str = "line", set_col: str = "set_name") -> DataFrame:
+    """Rows with parentheses removed that have their data set's most frequent number of tokens.
+
+    No widths need to be known beforehand.  Of equally frequent ones the larger counts;
+    blank lines never do.
+    """
+    rows = with_tokens(df, line_tokens(line_col, strip=True)).withColumn("_width", F.size("_tokens"))
+    rows = rows.filter(F.col("_width") > 0)
+    counts = rows.groupBy(set_col, "_width").agg(F.count(F.lit(1)).alias("_n"))
+    widths = counts.groupBy(set_col).agg(F.max_by("_width", F.struct("_n", "_width")).alias("_width"))
+    return (rows.join(widths, [set_col, "_width"])
+                .withColumn("features", F.slice("_tokens", F.lit(1), F.col("_width") - 1))
+                .withColumn("label", F.element_at("_tokens", -1))
+                .drop("_tokens", "_width"))
+
+
 def is_test_row(id_col: str = "line_id", modulus: int = HOLDOUT_MODULUS) -> Column:
     return F.pmod(F.col(id_col), F.lit(modulus)) == 0
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.entropy import rounded_ratio, surprise
+from .ranks import number_rows
 
 #: Value written for the class-total line of a node whose attributes are all used.
 SENTINEL_VALUE = "null"
@@ -207,15 +208,12 @@ def sorted_count_lines(counts: DataFrame, node_cols: Sequence[str]) -> DataFrame
     """Count lines ``attr value label n`` numbered per node in code-point order of
     the text ``attr value label`` (so attribute 10 sorts before 2).
 
-    The window holds one node's count lines, which is bounded by the model
-    (attributes x values x classes), not by the number of training rows.
+    The lines of a node with very many values are sorted and numbered by many tasks.
     """
-    from pyspark.sql import Window
-
     key = F.concat_ws(" ", F.col("attr").cast("string"), F.col("value"), F.col("label"))
-    w = Window.partitionBy(*node_cols).orderBy(key)
-    return counts.select(*node_cols, F.row_number().over(w).cast("int").alias("line_no"),
-                         F.concat_ws(" ", key, F.col("n").cast("string")).alias("line"))
+    lines = counts.select(*node_cols, key.alias("_key"), F.concat_ws(" ", key, F.col("n").cast("string")).alias("line"))
+    return number_rows(lines, node_cols, ["_key"], "line_no").select(
+        *node_cols, F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 # ------------------------------------- per-statistic views of the same sums ---

@@ -290,10 +290,12 @@ def train_score_conn(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: train on the capture log, score the holdout window, one row of counts."""
     model = fit_conn_tree(spark, data_dir)
     size = tr.tree_size(model.nodes, []).select("nodes", F.col("leaves").alias("rules"))
-    train = model.nodes.filter(F.col("depth") == 0).select(F.col("rows").alias("train_rows"))
-    patterns = tr.collapse_rows(_holdout_rows(spark, data_dir), []).drop("path")
+    train = model.nodes.filter(F.col("depth") == 0).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("train_rows"))
+    patterns = tr.collapse_rows(_holdout_rows(spark, data_dir), [])
     acc = sc.accuracy(score_with_tree(patterns, model), weight="w").select(F.col("total").alias("test_rows"), "correct", "unmatched")
-    out = train.join(size, how="inner").join(acc, how="inner")
+    # each part is one row; side by side they need no join
+    parts = train.unionByName(size, True).unionByName(acc, True)
+    out = parts.agg(*[F.max(c).alias(c) for c in parts.columns])
     return out.select("train_rows", "nodes", "rules", "test_rows", "correct", "unmatched",
                       sc.percent("correct", "test_rows").alias("accuracy_pct"))
 
@@ -306,7 +308,7 @@ def sensor_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = fit_conn_tree(spark, data_dir, keys=("sensor",))
     rows = training_rows(conn_holdout(spark, data_dir), keep=("record_id", "sensor"))
-    patterns = tr.collapse_rows(rows.filter(F.col("sensor").isNotNull()), ["sensor"]).drop("path")
+    patterns = tr.collapse_rows(rows.filter(F.col("sensor").isNotNull()), ["sensor"])
     acc = sc.accuracy(score_with_tree(patterns, model), ["sensor"], weight="w")
     return acc.select("sensor", F.col("total").alias("test_rows"), "correct", "unmatched",
                       "accuracy_pct")

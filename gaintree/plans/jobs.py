@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import labeled as lab
 from ..operators import prepare as pp
 from ..operators import score as sc
 from ..operators import tree as tr
+from ..session import scratch_path
 from ..sources import text_files as tf
 from ..sources.tables import conn_holdout, conn_records, labeled_records
 from . import conn, labeled
@@ -107,6 +108,45 @@ def train_score_conn_job(spark: SparkSession, data_dir: str, out_dir: str,
     return row["s"]
 
 
+def text_files_to_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole chain with text files between its stages; returns one row of counts.
+
+    Both capture windows are prepared with every bin a value falls in and written as
+    records; the tree grows from the training file over the first six attributes; its
+    rules are written, read back and score the test file.  Every stage reads what the one
+    before has written, below ``out_dir`` or a new folder of the checkpoint folder:
+    ``train``, ``test``, ``rules`` and ``predictions``.
+    """
+    out_dir = out_dir or scratch_path(spark, "text-files")
+    train, test, rule_file = (os.path.join(out_dir, name) for name in ("train", "test", "rules"))
+    for table, path in ((conn_records, train), (conn_holdout, test)):
+        tf.write_labeled_text(pp.prepared_conn(table(spark, data_dir), overlap="all"), RECORD_COLUMNS, path)
+    nodes = tr.fit_tree(tf.read_labeled_text(spark, train), candidates=conn.FIRST_SIX).nodes
+    tf.write_rules(tr.extract_rules(nodes, []), rule_file)
+    rules = tf.read_rules(spark, rule_file)
+    records = tf.read_labeled_text(spark, test).withColumn("model", F.lit(rule_file))
+    tf.write_predictions(sc.classify(records, rules), os.path.join(out_dir, "predictions"))
+    scored = sc.accuracy(sc.classify_patterns(records, rules, ["label"]), weight="w")
+    print(scored.select(sc.accuracy_sentence()).first()[0])
+    return scored.select(
+        F.lit(spark.read.text(train).count()).cast("long").alias("train_records"),
+        F.lit(rules.count()).cast("long").alias("rules"), F.col("total").alias("test_records"),
+        "correct", "unmatched", "accuracy_pct")
+
+
+def prune_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write each data set's pruned rules, one file per set, replacing earlier ones.
+
+    Returns how many lines of each set were dropped for their width.
+    """
+    rules = tr.extract_rules(labeled.pruned_leaves(spark, data_dir), labeled.SET)
+    tf.write_rules(rules, os.path.join(out_dir, "rules"), keys=labeled.SET)
+    lines = labeled_records(spark, data_dir)
+    kept = lab.common_width_rows(lines).groupBy("set_name").agg(F.count(F.lit(1)).alias("kept"))
+    counts = lines.groupBy("set_name").agg(F.count(F.lit(1)).alias("lines")).join(kept, "set_name", "left")
+    return {"dropped_wrong_width": {r["set_name"]: r["lines"] - (r["kept"] or 0) for r in counts.collect()}}
+
+
 def train_conn_job(spark: SparkSession, data_dir: str, out_dir: str, state_dir: str,
                    candidates=None, by_sensor: bool = False) -> dict:
     """Train on the prepared capture log and write the rule file (one per sensor

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import labeled as lab
+from ..operators import prune as pr
 from ..operators import rules as rl
 from ..operators import score as sc
 from ..operators import stats as st
@@ -174,6 +175,20 @@ def train_rules(spark: SparkSession, data_dir: str, state_dir: str | None = None
                         "depth", "prediction", "rows")
 
 
+def pruned_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves of each data set's tree, grown on three fifths of the lines and pruned on another."""
+    rows = lab.common_width_rows(labeled_records(spark, data_dir))
+    part = F.pmod("line_id", F.lit(5))
+    nodes = tr.fit_tree(rows.filter(part >= 2), SET).nodes
+    return pr.prune_tree(nodes, tr.collapse_rows(rows.filter(part == 1), SET), SET)
+
+
+def train_pruned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short rule list per data set: lines of any width, the tree pruned on lines kept aside."""
+    return pruned_leaves(spark, data_dir).select(
+        "set_name", tr.rule_text("path", "prediction").alias("rule_line"), "prediction", "rows")
+
+
 def tree_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.tree_size(fit(spark, data_dir).nodes, SET)
 
@@ -193,13 +208,13 @@ def expand_root(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lines of every node, numbered per node in text order."""
     model = fit(spark, data_dir, keep_counts=True)
-    ids = tr.number_nodes(model.nodes, SET).select("set_name", "path", "node_id")
-    counts = model.counts.join(ids, ["set_name", "path"]).drop("path")
+    ids = tr.number_nodes(model.nodes, SET).select("set_name", "depth", "node", "node_id")
+    counts = model.counts.join(ids, ["set_name", "depth", "node"]).drop("depth", "node")
     return st.sorted_count_lines(counts, ["set_name", "node_id"])
 
 
 def training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    patterns = tr.collapse_rows(training_rows(spark, data_dir), SET).drop("path")
+    patterns = tr.collapse_rows(training_rows(spark, data_dir), SET)
     scored = tr.classify_with_tree(patterns, fit(spark, data_dir).nodes, SET)
     return scored.groupBy("set_name").agg(
         sc.weight_where(F.lit(True), "w").alias("rows"),
@@ -215,7 +230,7 @@ def kfold_tree_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     The lines are read once, into counted patterns that train and test the trees."""
     rows = usable(spark, data_dir).withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int"))
     keys = ["set_name", "fold"]
-    patterns = cut_lineage(tr.collapse_rows(rows, keys).drop("path"), "patterns")
+    patterns = cut_lineage(tr.collapse_rows(rows, keys), "patterns")
     others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     train = patterns.select("set_name", F.explode(others).alias("fold"), "features", "label", "w")
     nodes = tr.fit_tree(train, keys, weight="w").nodes

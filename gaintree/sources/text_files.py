@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import tokens
 from ..operators import labeled as lab
 from ..operators import rules as rl
+from ..operators.ranks import number_rows
 from ..operators.score import prediction_line
 from ..session import list_names
 
@@ -88,19 +89,15 @@ def write_counts(lines: DataFrame, path: str, keys: Sequence[str] = ("node_id",)
 def _numbered_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Every line of the text files below ``path`` with its file and 1-based line number.
 
-    A file arrives whole in one row, so the line numbers need no ordering
-    assumption; the files read this way (rule and count files) are sized by
-    the model, not by the data.
+    Several tasks read one large file, each a block of it.  Lines are ordered by file,
+    block and place in the block, and numbered by a distributed sort.
     """
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
-    files = reader.text(path, wholetext=True).select(
-        "*", F.input_file_name().alias("_file"))
-    return (files.select("*", F.posexplode(F.split(F.col("value"), r"\r?\n", -1))
-                         .alias("_pos", "_line"))
-                 .withColumn("_last", F.max("_pos").over(Window.partitionBy("_file")))
-                 .filter(~((F.col("_pos") == F.col("_last")) & (F.col("_line") == "")))
-                 .withColumn("line_no", (F.col("_pos") + 1).cast("int"))
-                 .drop("value", "_pos", "_last"))
+    lines = reader.option("lineSep", "\n").text(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"), F.regexp_replace("value", r"\r\z", "").alias("_line"))
+    return (number_rows(lines.drop("value"), ["_file"], ["_block", "_place"], "line_no")
+            .withColumn("line_no", F.col("line_no").cast("int")).drop("_block", "_place"))
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

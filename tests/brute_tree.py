@@ -76,3 +76,21 @@ def predict(nodes, features):
                 a < len(features) and features[a] == v for a, v in n["path"]):
             return n["prediction"]
     return None
+
+
+def prune(nodes, rows) -> list[dict]:
+    """Leaves left after pruning ``nodes`` bottom-up against ``rows``, by plain recursion."""
+    by_path = {n["path"]: n for n in nodes}
+
+    def below(path, rs):
+        node = by_path[path]
+        right = sum(label == node["prediction"] for _, label in rs)
+        a = node["split_attr"]
+        if a is None:
+            return right, [node]
+        children = [p for p in by_path if p[:-1] == path and len(p) == len(path) + 1]
+        parts = [below(p, [r for r in rs if r[0][a] == p[-1][1]]) for p in children]
+        under = sum(n for n, _ in parts)
+        return (right, [node]) if right >= under else (under, [leaf for _, leaves in parts for leaf in leaves])
+
+    return below((), rows)[1]

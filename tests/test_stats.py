@@ -50,13 +50,12 @@ def test_filter_by_path_and_expand(spark):
     parsed = lab.parse_labeled(spark.createDataFrame(rows, "line_id long, set_name string, line string"))
     assert st.filter_by_path(parsed, [(0, "sunny"), (2, "high")]).count() == 3
     assert st.filter_by_path(parsed, []).count() == 14
-    open_rows = tr.collapse_rows(parsed, ["set_name"])
-    splits = spark.createDataFrame([("w", 0)], "set_name string, split_attr int").withColumn(
-        "path", st.empty_path())
+    open_rows = tr.at_root(tr.collapse_rows(parsed, ["set_name"]))
+    splits = spark.createDataFrame([("w", 0, 0)], "set_name string, node long, split_attr int")
     children = tr.expand_nodes(open_rows, splits, ["set_name"])
-    sizes = {r["v"]: r["n"] for r in children.groupBy(
-        F.element_at("path", 1)["value"].alias("v")).agg(F.sum("w").alias("n")).collect()}
-    assert sizes == {"sunny": 5, "overcast": 4, "rain": 5}
+    sizes = {r["origin"]: r["n"] for r in children.groupBy("node", "origin").agg(F.sum("w").alias("n")).collect()}
+    assert sizes == {"0 0 sunny": 5, "0 0 overcast": 4, "0 0 rain": 5}
+    assert all(r["features"][0] is None and r["features"][1] for r in children.collect())
 
 
 def test_strip_parentheses_columns(spark):
@@ -85,3 +84,38 @@ def test_ratio_stays_exact_over_a_billion_rows(spark):
     expected = float(gain / entropy(10**9, 5))
     assert [r["gain_ratio"] for r in stats.collect()] == pytest.approx([expected] * 2, abs=1e-9)
     assert st.best_split(stats, []).first()["split_attr"] == 1
+
+
+@pytest.mark.parametrize("cells", [
+    [("a", "c", "no", 10**9), ("b", "c", "yes", 3), ("b", "d", "no", 2)],
+    [("a", "c", "no", 10**9), ("a", "d", "yes", 1), ("b", "c", "yes", 3), ("c", "d", "no", 2), ("d", "d", "yes", 2)],
+    [("a", "c", "no", 6 * 10**8), ("b", "c", "no", 5 * 10**8), ("c", "d", "yes", 7), ("c", "c", "no", 5)],
+])
+def test_trainer_is_exact_over_a_billion_rows(spark, cells):
+    """The trainer's ratios keep the digits that exact decimals have."""
+    from decimal import Decimal, getcontext
+
+    getcontext().prec = 50
+    total = Decimal(sum(c[-1] for c in cells))
+
+    def entropy(counts):
+        t = Decimal(sum(counts))
+        return sum(c / t * (t / c).ln() / Decimal(2).ln() for c in map(Decimal, counts) if c)
+
+    def ratio(attr):
+        branches = {}
+        for *values, label, n in cells:
+            branches.setdefault(values[attr], {}).setdefault(label, []).append(n)
+        sums = [[sum(n) for n in b.values()] for b in branches.values()]
+        classes = [sum(c[-1] for c in cells if c[-2] == label) for label in ("yes", "no")]
+        inside = sum(entropy(b) * sum(b) / total for b in sums)
+        return (entropy(classes) - inside) / entropy([sum(b) for b in sums])
+
+    rows = spark.createDataFrame([(list(values), label, n) for *values, label, n in cells],
+                                 "features array<string>, label string, w long")
+    expected = {a: float(ratio(a)) for a in (0, 1)}
+    for attr, value in expected.items():
+        root = tr.fit_tree(rows, weight="w", candidates=[attr]).nodes.where("depth = 0").first()
+        assert (root["split_attr"], root["gain_ratio"]) == (attr, pytest.approx(value, abs=6e-10))
+    best = max(expected, key=lambda a: (round(expected[a], 9), a))
+    assert tr.fit_tree(rows, weight="w").nodes.where("depth = 0").first()["split_attr"] == best

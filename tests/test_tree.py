@@ -166,6 +166,20 @@ def test_state_of_other_rows_or_settings_is_not_used(spark, tmp_path):
     assert _paths(tr.fit_tree(fewer, ["set_name"], state_dir=state)) == _paths(tr.fit_tree(fewer, ["set_name"]))
 
 
+def test_children_that_share_a_number_are_numbered_again(spark, monkeypatch):
+    base, expand = _rows(spark, WEATHER), tr.expand_nodes
+    expected, seeds = _paths(tr.fit_tree(base, ["set_name"])), []
+
+    def clash_at_first(rows, splits, keys, seed=0):
+        seeds.append(seed)
+        routed = expand(rows, splits, keys, seed)
+        return routed if seed else routed.withColumn("node", F.lit(7).cast("long"))
+
+    monkeypatch.setattr(tr, "expand_nodes", clash_at_first)
+    assert _paths(tr.fit_tree(base, ["set_name"])) == expected
+    assert seeds == [0, 1, 1]
+
+
 def test_stopped_run_resumes_to_the_same_tree(spark, tmp_path, monkeypatch):
     base, state = _rows(spark, WEATHER), str(tmp_path / "state")
     commit = tr._LevelStore.commit
