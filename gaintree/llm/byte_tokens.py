@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,13 @@ from .word_automaton import WordAutomaton, compile_words
 VOCABULARY = "byte_bpe_50k.json"
 #: Words that make up at least one in so many are frequent, so there are never more than that.
 FREQUENT = 250_000
-#: Rare words whose ids a worker remembers at most.
-CACHED_WORDS = 500_000
 BLOCK = 4_000_000
+#: Pieces of a word in byte-level vocabularies: endings, letters, digits, signs, white space.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Pieces of up to so many bytes are merged side by side, longer ones each by themselves.
+SIDE_BY_SIDE = 64
+#: Stands for the rank of a pair that is never merged.
+UNMERGED = np.int64(2**62)
 
 
 def spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -46,65 +51,128 @@ class Vocabulary:
 
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        self.ids = stored["model"]["vocab"]
-        self.ranks, self.joined = {}, []
-        for rank, (left, right) in enumerate(stored["model"]["merges"]):
-            self.ranks[self.ids[left], self.ids[right]] = rank
-            self.joined.append(self.ids[left + right])
+        ids = stored["model"]["vocab"]
         self.added = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.split_rule = Tokenizer.from_file(path).pre_tokenizer
-        self.known: dict[bytes, list[int]] = {}
         # printable characters stand for their own byte, the rest of the bytes for characters from 256 on
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in own} | {
             chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*own}))}
-        size = max([*self.ids.values(), *self.added.values()], default=-1) + 1
-        contents = [b""] * size
-        for token, number in self.ids.items():
+        self.of_byte = np.zeros(256, np.int64)
+        for char, byte in byte_of.items():
+            self.of_byte[byte] = ids[char]
+        self.size = max([*ids.values(), *self.added.values()]) + 1
+        contents = [b""] * self.size
+        for token, number in ids.items():
             contents[number] = bytes(byte_of[c] for c in token)
         for token, number in self.added.items():
             contents[number] = token.encode()
-        self.lengths = np.fromiter(map(len, contents), np.int64, size)
+        self.lengths = np.fromiter(map(len, contents), np.int64, self.size)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(contents), np.uint8)
-
-    def merge(self, ids: list[int]) -> list[int]:
+        merges = stored["model"]["merges"]
+        pairs = np.array([ids[left] * self.size + ids[right] for left, right in merges], np.int64)
+        self.joined = np.array([ids[left + right] for left, right in merges], np.int64)
+        self.order = np.argsort(pairs)
+        self.pairs = pairs[self.order]
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How early each pair is merged, or ``UNMERGED``."""
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.order[at], UNMERGED)
+
+    def merge_long(self, ids: np.ndarray) -> list[int]:
         """Join neighbours, the earliest merge first and the leftmost pair of it, until none is left."""
-        size, ids = len(ids), list(ids)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        ranks = self.ranks
-        waiting = [(ranks[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
+        size, rank = len(ids), self.ranks(ids[:-1], ids[1:])
+        ids, after, before = ids.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [(r, i, ids[i], ids[i + 1]) for i, r in enumerate(rank.tolist()) if r < UNMERGED]
         heapq.heapify(waiting)
+        known = {}
         while waiting:
-            rank, i = heapq.heappop(waiting)
+            rank, i, left, right = heapq.heappop(waiting)
             j = after[i]
-            if j == size or ranks.get((ids[i], ids[j])) != rank:
+            if j == size or (ids[i], ids[j]) != (left, right):
                 continue  # one of the two has been merged since
-            ids[i], ids[j], after[i] = self.joined[rank], -1, after[j]
+            ids[i], ids[j], after[i] = int(self.joined[rank]), -1, after[j]
             if after[j] < size:
                 before[after[j]] = i
             for k in (before[i], i):
-                if k >= 0 and after[k] < size and (ids[k], ids[after[k]]) in ranks:
-                    heapq.heappush(waiting, (ranks[ids[k], ids[after[k]]], k))
+                if k >= 0 and after[k] < size:
+                    pair = ids[k], ids[after[k]]
+                    if pair not in known:
+                        known[pair] = int(self.ranks(*np.array(pair)))
+                    if known[pair] < UNMERGED:
+                        heapq.heappush(waiting, (known[pair], k, *pair))
         return [x for x in ids if x >= 0]
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """Ids of one word: added tokens first, then the vocabulary's own split, then merges."""
-        if word not in self.known:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = self._encode(word.decode(), list(self.added))
-        return self.known[word]
-
-    def _encode(self, text: str, added: list[str]) -> list[int]:
-        for i, token in enumerate(added):
-            if token in text:
-                ids = []
-                for part in text.split(token):
-                    ids += [*self._encode(part, added[i + 1:]), self.added[token]]
-                return ids[:-1]
-        return [x for piece, _ in self.split_rule.pre_tokenize_str(text)
-                for x in self.merge([self.ids[c] for c in piece])] if text else []
+    def merge(self, ids: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge many pieces side by side: each round joins the earliest pair of every piece.
+
+        Takes and returns the ids of all pieces one after another, and their number in each.
+        """
+        piece = np.repeat(np.arange(len(size)), size)
+        rank = np.full(len(ids), UNMERGED)
+        rank[:-1] = np.where(piece[1:] == piece[:-1], self.ranks(ids[:-1], ids[1:]), UNMERGED)
+        ready = []
+        while len(ids):
+            first = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
+            least = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(ids)]))
+            on = least < UNMERGED
+            ready.append((piece[~on], ids[~on]))
+            piece, ids, rank, least = piece[on], ids[on], rank[on], least[on]
+            at = np.flatnonzero(rank == least)
+            at = at[np.r_[True, piece[at[1:]] != piece[at[:-1]]][:len(at)]]
+            ids[at] = self.joined[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            piece, ids, rank = piece[keep], ids[keep], rank[keep]
+            at -= np.arange(len(at))
+            near = np.concatenate([at, at[at > 0] - 1])
+            near, last = near[near < len(ids) - 1], near[near == len(ids) - 1]
+            rank[last] = UNMERGED
+            rank[near] = np.where(piece[near] == piece[near + 1], self.ranks(ids[near], ids[near + 1]), UNMERGED)
+        owner, merged = (np.concatenate(x) for x in zip(*ready)) if ready else (piece, ids)
+        return merged[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(size))
+
+    def pieces(self, word: str) -> list[str]:
+        """Cut a word where no merge reaches across, by the rule of byte-level vocabularies.
+
+        Added tokens stand alone.  Letters from U+0530 on include some that the installed
+        expressions know and the vocabulary does not, so its own rule cuts them.
+        """
+        for token in self.added:
+            if token in word:
+                parts = [self.pieces(part) for part in word.split(token)]
+                return [piece for part in parts for piece in (token, *part)][1:]
+        if word.isascii() or max(word) < "\u0530":
+            return PIECE.findall(word)
+        return [word[a:b] for _, (a, b) in self.split_rule.pre_tokenize_str(word)]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after another, and their number in each."""
+        cut = [self.pieces(word) for word in words]
+        coded = pa.array([piece for pieces in cut for piece in pieces], pa.large_string()).dictionary_encode()
+        data, offsets = utf8(coded.dictionary)
+        size, ids = np.diff(offsets), self.of_byte[data]
+        special = {coded.dictionary.index(token).as_py(): [number] for token, number in self.added.items()}
+        special.pop(-1, None)
+        for i in np.flatnonzero(size > SIDE_BY_SIDE).tolist():
+            if i not in special:
+                special[i] = self.merge_long(ids[offsets[i]:offsets[i + 1]])
+        plain = np.ones(len(size), bool)
+        plain[list(special)] = False
+        merged, count = self.merge(ids[np.repeat(plain, size)], size[plain])
+        number = np.zeros(len(size), np.int64)
+        number[plain] = count
+        first = np.cumsum(number) - number
+        for i, found in special.items():
+            first[i], number[i] = len(merged), len(found)
+            merged = np.r_[merged, found]
+        piece = coded.indices.to_numpy()
+        per_word = np.fromiter(map(len, cut), np.int64, len(cut))
+        before = np.r_[0, np.cumsum(number[piece])]
+        return merged[spread(first[piece], number[piece])], np.diff(before[np.r_[0, np.cumsum(per_word)]])
 
 
 @lru_cache(maxsize=1)
@@ -126,7 +194,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = utf8(texts)
     x = np.r_[np.zeros(2, np.uint8), data]
     visible = ((x[1:-1] > 0x20) & (x[1:-1] < 0x80)) | ((x[1:-1] >= 0x80) & (x[:-2] >= 0xC3) & (x[:-2] < 0xE0))
-    cuts = np.unique(np.r_[np.flatnonzero(SPACE[data] & visible), offsets])
+    begins = np.r_[SPACE[data] & visible, False]
+    begins[offsets] = True
+    cuts = np.flatnonzero(begins)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
         None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
     return words, np.searchsorted(cuts, offsets)
@@ -142,12 +212,10 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, frequent: WordAutomato
     rank = np.full(len(coded.dictionary), -1)
     if frequent:
         rank = frequent.ranks(data, bounds[:-1], bounds[1:])
-    rare, seen = np.flatnonzero(rank < 0), rank >= 0
-    merged = [vocabulary.encode_word(coded.dictionary[i].as_py()) for i in rare.tolist()]
-    count = np.zeros(len(rank), np.int64)
-    count[rare] = [len(ids) for ids in merged]
-    flat = np.array([x for ids in merged for x in ids], np.int64)
-    first = np.zeros(len(rank), np.int64)
+    rare, seen = rank < 0, rank >= 0
+    count, first = np.zeros(len(rank), np.int64), np.zeros(len(rank), np.int64)
+    flat, count[rare] = vocabulary.encode_words(
+        coded.dictionary.filter(pa.array(rare)).cast(pa.large_string()).to_pylist())
     first[rare] = np.cumsum(count[rare]) - count[rare]
     if seen.any():
         start, stop = frequent.ends[rank[seen]], frequent.ends[rank[seen] + 1]
@@ -180,8 +248,9 @@ def frequent_words(documents: DataFrame, vocabulary: str, frequent: int = FREQUE
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [_vocabulary(vocabulary).encode_word(word) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            ids, size = _vocabulary(vocabulary).encode_words(batch.column("word").cast(pa.string()).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.ListArray.from_arrays(
+                pa.array(np.r_[0, np.cumsum(size)], pa.int32()), pa.array(ids, pa.int32()))], ["word", "ids"])
 
     spark = documents.sparkSession
     counts = cut_lineage(documents.select("text").mapInArrow(count, "word binary, n bigint")

@@ -60,7 +60,8 @@ def test_ids_are_those_of_the_vocabulary(vocabulary, tmp_path):
     expected = [code.ids for code in Tokenizer.from_file(vocabulary).encode_batch(
         [text or "" for text in texts], add_special_tokens=False)]
     held = bt.Vocabulary(vocabulary)
-    words = {word: held.encode_word(word) for word in bt.split_words(pa.array(texts[:300]))[0].to_pylist()}
+    words = {word: held.encode_words([word.decode()])[0].tolist()
+             for word in bt.split_words(pa.array(texts[:300]))[0].to_pylist()}
     (tmp_path / "words").write_bytes(compile_words(words))
     for frequent in (None, WordAutomaton(str(tmp_path / "words"))):
         ids, offsets = bt.encode_texts(pa.array(texts), held, frequent)
