@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 from .text_bytes import hashes, mixed, sums_by_text, utf8
 
-#: Rows of the weight table, and the words of a chain and languages in one step of learning.
+#: Rows of the weight table, fewer where many languages share its memory, and words of a chain.
 TABLE = 1 << 17
+LEAST_TABLE = 1 << 14
+WEIGHTS = 1 << 22
 CHAIN = 48
 
 
@@ -32,14 +34,15 @@ class Crf:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Runs of letters in lower case, and where each text's words start, with the end last."""
+    """Runs of letters and their marks in lower case, and where each text's words start, with the end last."""
     parts = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+")
-    words, filled = parts.flatten(), pc.not_equal(parts.flatten(), "").to_numpy(zero_copy_only=False)
+    words = parts.flatten()
+    filled = pc.match_substring_regex(words, r"\p{L}").to_numpy(zero_copy_only=False)
     offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
     return words.filter(pa.array(filled)), np.r_[0, np.cumsum(filled)][offsets]
 
 
-def word_features(words: pa.Array, lexicon: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_features(words: pa.Array, lexicon: np.ndarray | None, table: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature rows of all words, where each word's start, and the words' hashes.
 
     With word marks around it, ``^word$`` yields its two-, three- and four-byte
@@ -53,10 +56,10 @@ def word_features(words: pa.Array, lexicon: np.ndarray | None) -> tuple[np.ndarr
     three = two | x[2:-1] << np.uint64(16)
     pieces = np.stack([two, three | np.uint64(1 << 40), three | x[3:] << np.uint64(24) | np.uint64(1 << 41)], 1)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    rows = (mixed(pieces) % np.uint64(TABLE - 1) + np.uint64(1)).astype(np.int32)
+    rows = (mixed(pieces) % np.uint64(table - 1) + np.uint64(1)).astype(np.int32)
     rows[left[:, None] < np.array([2, 3, 4])] = 0
     known = np.ones(len(whole), bool) if lexicon is None else np.isin(whole, lexicon)
-    rows = np.concatenate([rows.ravel(), np.where(known, whole % np.uint64(TABLE - 1) + np.uint64(1), 0)])
+    rows = np.concatenate([rows.ravel(), np.where(known, whole % np.uint64(table - 1) + np.uint64(1), 0)])
     word = np.concatenate([np.repeat(np.repeat(np.arange(len(words)), np.diff(offsets)), 3), np.arange(len(words))])
     keep = rows > 0
     order = np.argsort(word[keep], kind="stable")
@@ -66,7 +69,7 @@ def word_features(words: pa.Array, lexicon: np.ndarray | None) -> tuple[np.ndarr
 
 def word_scores(words: pa.Array, crf: Crf) -> np.ndarray:
     """Score of every word for every language."""
-    rows, starts, _ = word_features(words, crf.lexicon)
+    rows, starts, _ = word_features(words, crf.lexicon, len(crf.weights))
     return sums_by_text(crf.weights[rows], starts)
 
 
@@ -133,11 +136,12 @@ def fit(texts: pa.Array, labels: list[str], epochs: int = 6, rate: float = 0.3,
     encoded = words.dictionary_encode()
     word, lengths = encoded.indices.to_numpy(), np.diff(offsets)
     label = np.repeat(np.searchsorted(languages, labels), lengths)
-    rows, starts, whole = word_features(encoded.dictionary, None)
-    common = np.bincount(word, minlength=len(whole)) >= 5
-    rows, starts, _ = word_features(encoded.dictionary, whole[common])
     k, rng = len(languages), np.random.default_rng(seed)
-    weights, past = np.zeros((TABLE, k), np.float32), np.full((TABLE, k), 1e-3, np.float32)
+    table = min(TABLE, max(LEAST_TABLE, WEIGHTS // max(k, 1)))
+    rows, starts, whole = word_features(encoded.dictionary, None, table)
+    common = np.bincount(word, minlength=len(whole)) >= 5
+    rows, starts, _ = word_features(encoded.dictionary, whole[common], table)
+    weights, past = np.zeros((table, k), np.float32), np.full((table, k), 1e-3, np.float32)
     transitions, past_t = np.zeros((k, k)), np.full((k, k), 1e-3)
     # stretches of 8 to 48 words of one text, shuffled and joined to chains
     cuts = np.unique(np.r_[offsets, np.cumsum(rng.integers(8, CHAIN, len(word) // 8 + 1))])
@@ -159,7 +163,7 @@ def fit(texts: pa.Array, labels: list[str], epochs: int = 6, rate: float = 0.3,
                 scores.astype(float), np.full(chain.shape[1], CHAIN), transitions, pairs=True)
             chance[np.arange(CHAIN)[:, None], np.arange(chain.shape[1]), truth] -= 1
             by_word = np.stack([np.bincount(inverse.ravel(), chance[..., i].ravel(), len(used)) for i in range(k)], 1)
-            slope = np.stack([np.bincount(feature, np.repeat(by_word[:, i], counts), TABLE) for i in range(k)], 1)
+            slope = np.stack([np.bincount(feature, np.repeat(by_word[:, i], counts), table) for i in range(k)], 1)
             slope /= chain.shape[1]
             past += slope**2
             weights -= (rate * slope / np.sqrt(past)).astype(np.float32)

@@ -36,6 +36,29 @@ def test_languages_of_new_texts(spark):
     assert np.mean([found[i] == lang for i, _, lang in rows[200:]]) > 0.95
     assert predict_languages(odd, learn_languages(odd)).where("lang_pred = 'und'").count() == 2
     assert keep_known_languages(empty(spark)).columns == empty(spark).columns
+    assert keep_known_languages(empty(spark)).count() == predict_languages(empty(spark), crf).count() == 0
+    kept = keep_known_languages(docs.union(odd).union(odd))
+    assert {tuple(r) for r in kept.collect()} <= {tuple(r) for r in docs.collect()} and kept.count() > 280
+
+
+def test_every_language_is_learned_from_whole_texts(spark):
+    """Made-up languages: 150 of them, and two that differ only after a long common start."""
+    rng = random.Random(8)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(6)] for i in range(150)}
+    rows = [(i, " ".join(rng.choices(words[lang], k=20)), lang) for i, lang in enumerate([*words] * 8)]
+    crf = learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert len(crf.languages) == 150
+    new = spark.createDataFrame([(i, " ".join(rng.choices(words[lang], k=20)), lang) for i, lang in enumerate(words)],
+                                "doc_id bigint, text string, lang string")
+    found = predict_languages(new, crf).join(new, "doc_id").where("lang = lang_pred").count()
+    assert found >= 135
+    start = "same start of all texts " * 100
+    late = spark.createDataFrame([(i, start + sentences(rng, 400, LETTERS[lang]), lang)
+                                  for i, lang in enumerate(["aa", "bb"] * 30)], "doc_id bigint, text string, lang string")
+    crf = learn_languages(late)
+    ends = spark.createDataFrame([(0, sentences(rng, 50, "abcde")), (1, sentences(rng, 50, "fghij")),
+                                  (2, "\u0301\u0302 \u0303")], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_languages(ends, crf).collect()} == {0: "aa", 1: "bb", 2: "und"}
 
 
 def test_quality_of_new_texts(spark):
