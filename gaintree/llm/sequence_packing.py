@@ -83,7 +83,7 @@ def tokenize_pieces(documents: DataFrame, vocabulary: str, with_ids: bool = Fals
     A null or empty text has one piece that holds the end id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=8_000_000):
+        for block in blocks(batches, size=2_000_000 if with_ids else 8_000_000):
             ids, ends = token_ids(block.column("text"), vocabulary)
             size = np.diff(np.r_[0, ends])
             pieces = -(-size // tokens)
@@ -174,8 +174,16 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, with_ids: bool = False) -> DataFrame:
-    """Tokenize whole documents and place their pieces in sequences without gaps between them."""
-    return place_pieces(cut_lineage(tokenize_pieces(documents, vocabulary, with_ids), "pieces"))
+    """Tokenize whole documents and place their pieces in sequences without gaps between them.
+
+    Token ids wait in the written table while the other columns are placed, and join them once.
+    """
+    pieces = tokenize_pieces(documents, vocabulary, with_ids)
+    if not with_ids:
+        return place_pieces(cut_lineage(pieces, "pieces"))
+    pieces = cut_lineage(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = place_pieces(pieces.drop("ids")).select("_row", "sequence_id", "offset")
+    return pieces.join(placed, "_row").drop("_row")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
