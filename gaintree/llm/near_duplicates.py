@@ -20,6 +20,7 @@ from .components import connected_components
 from .id_filter import likely_among
 from .shingle_sketch import BUCKETS, estimate, fingerprints, shingles, sketches
 from .text_bytes import blocks, utf8
+from .whole_rows import one_row_per_id
 
 #: Documents are linked from this Jaccard similarity on, as a fraction of whole numbers.
 SHARED, TOTAL = 75, 100
@@ -205,7 +206,11 @@ def _across(large: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Documents with their columns, one of each group of near duplicates."""
+    """Documents with their columns, one of each group of near duplicates.
+
+    Rows that repeat a ``doc_id`` are one document.
+    """
+    documents = one_row_per_id(documents)
     kept = near_duplicate_groups(documents).where("kept").select("doc_id")
     return documents.join(kept, "doc_id", "left_semi")
 

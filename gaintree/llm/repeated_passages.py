@@ -22,7 +22,7 @@ from ..session import cut_lineage, table_path
 from .suffix_runs import (BEFORE, PIECE, WINDOW, WORDS, anchors, as_words, front_code, front_decode, merge_runs, suffixes,
                           window_firsts)
 from .text_bytes import blocks, utf8
-from .whole_rows import folded, unfolded
+from .whole_rows import folded, one_row_per_id, unfolded
 
 #: Bytes of text for each part that pieces are dealt into, and their least number.
 PART_BYTES = 16_000_000
@@ -205,7 +205,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Documents with their columns, without repeated passages; those left without words go."""
+    """Documents with their columns, without repeated passages; those left without words go.
+
+    Rows that repeat a ``doc_id`` are one document.
+    """
+    documents = one_row_per_id(documents)
     kept = remove_repeated_passages(documents).select("doc_id", "n_removed", "kept")
     joined = folded(documents).join(kept, "doc_id").where(
         (F.col("n_removed") == 0) | F.col("kept").rlike(r"[^\x20\x09-\x0D]"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, table_path
 from .prefix_sums import running_totals
-from .whole_rows import folded, unfolded
+from .whole_rows import folded, one_row_per_id, unfolded
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights dealt to the sources in code-point order, again and again.
@@ -84,8 +84,10 @@ def mix_sources(documents: DataFrame, seed: int = SEED) -> DataFrame:
 def mixed_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix itself: documents with their columns, repeated as often as they are taken.
 
-    A document taken in part keeps its first words, with their white space.
+    A document taken in part keeps its first words, with their white space.  Rows that
+    repeat a ``doc_id`` are one document.
     """
+    documents = one_row_per_id(documents)
     taken = mix_sources(documents, seed).where("taken > 0").select("doc_id", "size", "taken")
     words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
                                  1, F.col("words").cast("int")), "")

@@ -153,3 +153,15 @@ def test_licenses_named_by_any_alternative(spark):
             "zlib/libpng license": ("zlib", 2 / 3), "The Apache Software License": ("apache", 2 / 3)}
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id int, text string")
     assert [(r.labels, r.score) for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(made.values())
+
+
+def test_rows_that_repeat_an_id_are_one_document(spark):
+    """Every filtering step gives what it gives for the same rows without repeats."""
+    once = spark.createDataFrame(
+        [(i, " ".join(f"w{i}x{k}" for k in range(20 + i)), "a" if i % 2 else None) for i in range(9)],
+        "doc_id long, text string, source string")
+    twice = once.union(once.where("doc_id < 4")).union(once.where("doc_id = 2"))
+    for step in (drop_near_duplicates, drop_repeated_passages, mixed_documents):
+        assert sorted(map(str, step(twice).collect())) == sorted(map(str, step(once).collect()))
+    other = twice.union(spark.createDataFrame([(3, None, "b")], once.schema))
+    assert drop_near_duplicates(other).groupBy("doc_id").count().where("count > 1").count() == 0
