@@ -18,7 +18,7 @@ from ..functions.text import tokens
 
 CONDITIONS_TYPE = "array<struct<attr:int,value:string>>"
 #: Rules with at most this many distinct conditions are checked for shadowing by
-#: enumerating their condition subsets; longer ones go through a pair join.
+#: enumerating their condition subsets; longer ones look up the sets they contain.
 SUBSET_ENUMERATION_LIMIT = 12
 
 
@@ -117,44 +117,49 @@ def _subsets(pairs: Column) -> Column:
         pairs, lambda p, i: F.pmod(F.floor(m / F.pow(F.lit(2), i)), F.lit(2)) == 1))
 
 
+def _next_holder(asked: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule that asks about a pair set, the next later rule that has exactly this set.
+
+    One pass over each set's askers and holders in order, however many rules are equal.
+    """
+    backwards = (Window.partitionBy("model", "sub").orderBy(F.desc("rule_id"), "holds")
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    rows = asked.select("model", "sub", "rule_id", F.lit(0).alias("holds")).union(
+        rules.select("model", F.col("pairs").alias("sub"), "rule_id", F.lit(1).alias("holds")))
+    later = F.last(F.when(F.col("holds") == 1, F.col("rule_id")), ignorenulls=True).over(backwards)
+    return (rows.withColumn("s_id", later).filter((F.col("holds") == 0) & F.col("s_id").isNotNull())
+                .select("model", "rule_id", "s_id"))
+
+
+def _contained_sets(long_rules: DataFrame, rules: DataFrame) -> DataFrame:
+    """The non-empty pair sets of a model that each long rule contains.
+
+    A set is looked up by the one of its pairs that the fewest long rules have, so that a
+    rule meets only sets that share a rare pair with it.
+    """
+    mine = long_rules.select("model", "rule_id", "pairs", F.explode("pairs").alias("p"))
+    common = mine.groupBy("model", "p").agg(F.count(F.lit(1)).alias("n"))
+    sets = rules.select("model", F.col("pairs").alias("sub")).distinct()
+    filed = (sets.select("model", "sub", F.explode("sub").alias("p")).join(common, ["model", "p"], "left")
+                 .groupBy("model", "sub")
+                 .agg(F.min_by("p", F.struct(F.coalesce("n", F.lit(0)), "p")).alias("p")))
+    return (mine.join(filed, ["model", "p"]).filter(F.size(F.array_except("sub", "pairs")) == 0)
+                .select("model", "sub", "rule_id"))
+
+
 def shadowed_rules(rules: DataFrame) -> DataFrame:
     """Rules that never decide a row: a later rule's pairs are a subset of theirs.
 
-    For a rule with at most :data:`SUBSET_ENUMERATION_LIMIT` distinct pairs,
-    every subset of its pairs is generated and equi-joined with the later
-    rules' pair sets (a bounded fan-out per rule, no pairing of all rules).
-    Longer rules are checked by joining pair by pair and counting.  A rule
-    without conditions shadows every earlier rule; that case is a running
-    minimum over the model's rules.  The result names the earliest shadowing rule.
+    A rule with at most :data:`SUBSET_ENUMERATION_LIMIT` distinct pairs asks about every
+    subset of them, a longer one about the sets it contains; rules without conditions
+    are contained in all.  The result names the earliest shadowing rule.
     """
     r = rules.select("model", "rule_id", condition_set().alias("pairs"))
-    later = r.select("model", F.col("rule_id").alias("s_id"), F.col("pairs").alias("sub"))
-
-    nonempty = later.filter(F.size("sub") > 0)
-    short = r.filter(F.size("pairs") <= SUBSET_ENUMERATION_LIMIT)
-    cand = (short.select("model", "rule_id", F.explode(_subsets(F.col("pairs"))).alias("sub"))
-                 .filter(F.size("sub") > 0))
-    hits_short = (cand.join(nonempty, ["model", "sub"])
-                      .filter(F.col("s_id") > F.col("rule_id"))
-                      .select("model", "rule_id", "s_id"))
-
-    long_rules = r.filter(F.size("pairs") > SUBSET_ENUMERATION_LIMIT)
-    mine = long_rules.select("model", "rule_id", F.explode("pairs").alias("p"))
-    theirs = nonempty.select("model", "s_id", F.size("sub").alias("k"), F.explode("sub").alias("p"))
-    hits_long = (mine.join(theirs, ["model", "p"])
-                     .filter(F.col("s_id") > F.col("rule_id"))
-                     .groupBy("model", "rule_id", "s_id", "k").agg(F.count(F.lit(1)).alias("m"))
-                     .filter(F.col("m") == F.col("k"))
-                     .select("model", "rule_id", "s_id"))
-
-    following = Window.partitionBy("model").orderBy("rule_id").rowsBetween(
-        1, Window.unboundedFollowing)
-    hits_empty = (r.withColumn("s_id", F.min(F.when(F.size("pairs") == 0, F.col("rule_id")))
-                                        .over(following))
-                   .filter(F.col("s_id").isNotNull())
-                   .select("model", "rule_id", "s_id"))
-    hits = hits_short.unionByName(hits_long).unionByName(hits_empty)
-    return (hits.groupBy("model", "rule_id")
+    fits = F.size("pairs") <= SUBSET_ENUMERATION_LIMIT
+    asked = (r.filter(fits).select("model", F.explode(_subsets(F.col("pairs"))).alias("sub"), "rule_id")
+              .union(_contained_sets(r.filter(~fits), r))
+              .union(r.filter(~fits).select("model", F.slice("pairs", 1, 0).alias("sub"), "rule_id")))
+    return (_next_holder(asked, r).groupBy("model", "rule_id")
                 .agg(F.min("s_id").cast("long").alias("shadowed_by")))
 
 

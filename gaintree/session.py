@@ -2,9 +2,8 @@
 
 Training grows a tree one level per round, and every round reads the previous
 one twice.  Without a cut the logical plan would grow with the depth of the
-tree, so each round is materialised with a reliable ``checkpoint()`` in the
-folder the cluster names in ``spark.checkpoint.dir`` (or written as a table in
-a folder the caller passes).
+tree, so each round is written as a table below the folder the cluster names in
+``spark.checkpoint.dir`` (or in a folder the caller passes) and read back.
 """
 
 from __future__ import annotations
@@ -112,6 +111,13 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hadoop_path, True).close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one of the input tables inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
