@@ -103,7 +103,7 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 
 
 def text_chances(word: np.ndarray, offsets: np.ndarray, scores: np.ndarray, transitions: np.ndarray,
-                 cells: int = 1_000_000) -> np.ndarray:
+                 cells: int = 250_000) -> np.ndarray:
     """Mean chance of every language over each text's words; 0 without words.
 
     Texts run side by side, those of similar length together, so that long ones do

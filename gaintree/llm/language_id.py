@@ -21,7 +21,7 @@ UNKNOWN = "und"
 #: Below this share of words in its language, a text is not kept in a corpus.
 LEAST_SCORE = 0.35
 #: Bytes of text that a task handles at once.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 
 
 def learn_languages(documents: DataFrame) -> Crf | None:
