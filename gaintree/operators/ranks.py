@@ -33,3 +33,22 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], name
     return (placed.withColumn("_group", group).join(runs, ["_task", "_group"])
                   .withColumn(name, (F.col("_at") + F.col("_shift")).cast("long"))
                   .drop("_task", "_at", "_group", "_shift"))
+
+
+def running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """Add, for each column of ``values``, its sum over the group's rows up to and with the row.
+
+    ``values`` maps columns to the names of their sums; ``groups`` and ``order`` together
+    are unique and not null.
+    """
+    by = [*groups, *order]
+    placed = cut_lineage(df.repartitionByRange(*by).select("*", F.spark_partition_id().alias("_task")), "sorted")
+    stretch = ["_task", *groups]
+    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(*stretch).agg(*[F.sum(v).alias(f"_{v}") for v in values])
+                     .select(*stretch, *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}")
+                                         for v in values]))
+    inside = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.select("*", *[F.sum(v).over(inside).alias(name) for v, name in values.items()])
+    return (summed.join(offsets, stretch)
+                  .select(*df.columns, *[(F.col(name) + F.col(f"_{v}")).alias(name) for v, name in values.items()]))
