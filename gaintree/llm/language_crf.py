@@ -67,10 +67,14 @@ def word_features(words: pa.Array, lexicon: np.ndarray | None, table: int) -> tu
     return rows[keep][order].astype(np.int32), np.r_[0, np.cumsum(counts)], whole
 
 
-def word_scores(words: pa.Array, crf: Crf) -> np.ndarray:
-    """Score of every word for every language."""
-    rows, starts, _ = word_features(words, crf.lexicon, len(crf.weights))
-    return sums_by_text(crf.weights[rows], starts)
+def word_scores(words: pa.Array, crf: Crf, cells: int = 50_000) -> np.ndarray:
+    """Score of every word for every language, worked out for about ``cells`` scores at once."""
+    step = max(1, cells // len(crf.languages))
+    scores = np.empty((len(words), len(crf.languages)), np.float32)
+    for first in range(0, len(words), step):
+        rows, starts, _ = word_features(words.slice(first, step), crf.lexicon, len(crf.weights))
+        scores[first:first + step] = sums_by_text(crf.weights[rows], starts)
+    return scores
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray,
@@ -78,11 +82,11 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     """Chance of every language at every word, and the expected language pairs if asked for.
 
     ``scores`` is laid out word place first, ``lengths`` falls, so the chains that
-    still run at a place are the first ones.
+    still run at a place are the first ones.  Past a chain's end all chances are 0.
     """
     step = np.exp(transitions)
     emit = np.exp(scores - scores.max(-1, keepdims=True))
-    forward, backward = np.empty_like(emit), np.ones_like(emit)
+    forward, backward = np.zeros_like(emit), np.ones_like(emit)
     running = np.searchsorted(-lengths, -np.arange(len(emit)), "left")
     forward[0] = emit[0] / emit[0].sum(-1, keepdims=True)
     for t in range(1, len(emit)):
@@ -103,18 +107,19 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 
 
 def text_chances(word: np.ndarray, offsets: np.ndarray, scores: np.ndarray, transitions: np.ndarray,
-                 cells: int = 250_000) -> np.ndarray:
+                 cells: int = 500_000) -> np.ndarray:
     """Mean chance of every language over each text's words; 0 without words.
 
     Texts run side by side, those of similar length together, so that long ones do
-    not leave the others' places empty.
+    not leave the others' places empty.  At most ``cells`` chances are worked out at once,
+    unless a single text has more.
     """
     lengths = np.diff(offsets)
     result = np.zeros((len(lengths), scores.shape[1]))
     order = np.argsort(-lengths, kind="stable")
     order = order[:np.count_nonzero(lengths)]
     while len(order):
-        some = order[:max(1, cells // lengths[order[0]])]
+        some = order[:max(1, cells // (lengths[order[0]] * scores.shape[1]))]
         order = order[len(some):]
         n = lengths[some]
         place = np.arange(n[0])[:, None]

@@ -55,9 +55,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(start), np.flatnonzero(end)
 
 
+#: Bytes whose powers are kept; those of later places are products of two.
+_STRIDE = 1 << 16
+
+
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    return np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)], dtype=np.uint64)
+def _powers(base: int, size: int = _STRIDE) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)], dtype=np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -69,10 +73,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the given stretches of bytes, equal for equal bytes anywhere."""
-    size = 1 << max(16, int(len(data)).bit_length())
+    strides = len(data) // _STRIDE + 1
+    up, down = (np.array([pow(x, _STRIDE * i, 2**64) for i in range(strides)], np.uint64) for x in (_STEP, _BACK))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _powers(_STEP, size)[:len(data)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * _powers(_BACK, size)[start] + (end - start).astype(np.uint64))
+    for i in range(strides):
+        part = data[i * _STRIDE:(i + 1) * _STRIDE]
+        place = i * _STRIDE
+        np.cumsum(_CODES[part] * _powers(_STEP)[:len(part)] * up[i], out=sums[place + 1:place + 1 + len(part)])
+        sums[place + 1:place + 1 + len(part)] += sums[place]
+    found = sums[end] - sums[start]
+    found *= _powers(_BACK)[start % _STRIDE]
+    found *= down[start // _STRIDE]
+    return mixed(found + (end - start).astype(np.uint64))
 
 
 def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
