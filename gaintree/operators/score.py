@@ -10,9 +10,13 @@ Plan (no cross join, no row id, repeats kept):
 * a rule's *shape* is its sorted list of attributes and its *key* the values
   at them; contradictory rules (one attribute, two values) never match and
   are dropped, and rules sharing shape and key keep only the latest;
+* a rule is filed under its *anchor*, the condition that fewest rules of its
+  model share;
 * records are first counted by distinct feature vector, and by whatever other
-  columns a report needs; each of these patterns meets the shapes of its
-  model, projects its key, and equi-joins the rules on ``(model, shape, key)``;
+  columns a report needs; each of these patterns meets only the shapes filed
+  under one of its own values, projects its key, and equi-joins the rules on
+  ``(model, anchor, shape, key)``, so rules of thousands of shapes do not
+  multiply the patterns;
 * reports sum the weights of the scored patterns, so they read the records
   once; only record-level results join the decisions back to the records.
 """
@@ -40,6 +44,39 @@ def rule_shapes(rules: DataFrame) -> DataFrame:
                      F.col("_w.prediction").alias("prediction"), "n_rules"))
 
 
+def _condition(attr: Column, value: Column) -> Column:
+    return F.struct(attr.cast("int").alias("attr"), value.alias("value"))
+
+
+def _anywhere() -> Column:
+    """Anchor of rules that no single value of a record can point to."""
+    return _condition(F.lit(None), F.lit(None).cast("string"))
+
+
+def anchored_rules(shaped: DataFrame) -> DataFrame:
+    """Add ``anchor`` to rules from :func:`rule_shapes`: the condition fewest rules share, ties
+    to the lower attribute.  Rules without conditions, or with a null value, stand under a
+    null condition that every record meets."""
+    pairs = F.transform("shape", lambda attr, i: _condition(attr, F.get("key", i)))
+    findable = (F.size("shape") > 0) & ~F.exists("key", lambda v: v.isNull())
+    filed = shaped.withColumn("_pair", F.explode(F.when(findable, pairs).otherwise(F.array(_anywhere()))))
+    shared = filed.groupBy("model", "_pair").agg(F.count(F.lit(1)).alias("_shared"))
+    return (filed.join(shared, ["model", "_pair"])
+                 .groupBy(*shaped.columns)
+                 .agg(F.min_by("_pair", F.struct("_shared", "_pair")).alias("anchor")))
+
+
+def shapes_to_try(patterns: DataFrame, anchored: DataFrame, features: str = "features") -> DataFrame:
+    """Each pattern with every ``anchor, shape`` that a matching rule may have; ``shape`` is null
+    where none has."""
+    shapes = anchored.groupBy("model", "anchor").agg(F.collect_set("shape").alias("_shapes"))
+    own = F.transform(features, lambda value, attr: _condition(attr, value))
+    met = F.concat(F.coalesce(own, F.array().cast("array<struct<attr:int,value:string>>")), F.array(_anywhere()))
+    return (patterns.withColumn("anchor", F.explode(met))
+                    .join(shapes, ["model", "anchor"], "left")
+                    .select(*patterns.columns, "anchor", F.explode_outer("_shapes").alias("shape")))
+
+
 def classify_patterns(records: DataFrame, rules: DataFrame, by: Sequence[str] = (),
                       features: str = "features") -> DataFrame:
     """Score the distinct ``(model, features, *by)`` patterns of the records.
@@ -49,14 +86,12 @@ def classify_patterns(records: DataFrame, rules: DataFrame, by: Sequence[str] =
     ``model`` column naming the rule model that scores it; ``rules`` is
     ``(model, rule_id, conditions, prediction)``.
     """
-    shaped = rule_shapes(rules)
+    anchored = anchored_rules(rule_shapes(rules))
     pattern = ["model", features, *by]
-    shapes = shaped.groupBy("model").agg(F.collect_set("shape").alias("_shapes"))
-    probes = (records.groupBy(*pattern).agg(F.count(F.lit(1)).cast("long").alias("w"))
-                     .join(shapes, "model", "left")
-                     .select(*pattern, "w", F.explode_outer("_shapes").alias("shape"))
-                     .withColumn("key", F.transform("shape", lambda i: F.get(F.col(features), i))))
-    return (probes.join(shaped, ["model", "shape", "key"], "left")
+    patterns = records.groupBy(*pattern).agg(F.count(F.lit(1)).cast("long").alias("w"))
+    probes = (shapes_to_try(patterns, anchored, features)
+              .withColumn("key", F.transform("shape", lambda i: F.get(F.col(features), i))))
+    return (probes.join(anchored, ["model", "anchor", "shape", "key"], "left")
                   .groupBy(*pattern, "w")
                   .agg(F.max_by(F.struct("rule_id", "prediction"), "rule_id").alias("_w"),
                        F.coalesce(F.sum("n_rules"), F.lit(0)).cast("long").alias("matches"))
