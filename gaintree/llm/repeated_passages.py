@@ -111,11 +111,10 @@ def _send_runs(parts: int):
             place, part = place[wanted], part[wanted]
             text = np.searchsorted(offsets, place, "right") - 1
             found = suffixes(data, offsets, place, text)
-            words = as_words(found)
-            order = np.lexsort((*words.T[::-1], part))
-            found, words, part = found[order], words[order], part[order]
+            order = np.lexsort((*as_words(found).T[::-1], part))
+            found, part = found[order], part[order]
             new = np.ones(len(order), bool)
-            new[1:] = (words[1:] != words[:-1]).any(1) | (part[1:] != part[:-1])
+            new[1:] = (found[1:] != found[:-1]).any(1) | (part[1:] != part[:-1])
             for p, a, b in _bounds(part):
                 shared, rest = front_code(found[a:b][new[a:b]])
                 rows.append((p, chunk["chunk"][0].as_py(), *map(_packed, (
@@ -130,9 +129,12 @@ def _send_runs(parts: int):
 def _merge(table: pa.Table) -> pa.Table:
     """Windows to remove, per chunk: places of pieces, and which windows around each."""
     shared = [_ints([x], np.uint8) for x in table["shared"].to_pylist()]
-    rows = [front_decode(s, _ints([x], np.uint8)) for s, x in zip(shared, table["rest"].to_pylist())]
-    order, common = merge_runs([as_words(r).tolist() for r in rows], [(s // 8).tolist() for s in shared])
-    order, common = np.array(order), np.array(common)
+    ends = np.cumsum([len(s) for s in shared])
+    rows = np.zeros((ends[-1], 8 * WORDS), np.uint8)
+    runs = np.split(rows, ends[:-1])
+    for run, s, x in zip(runs, shared, table["rest"]):
+        front_decode(s, _ints([x.as_py()], np.uint8), run)
+    order, common = merge_runs([run.view(">u8") for run in runs], [(s // 8).tobytes() for s in shared])
     # the rows of each run come out in their own order, so a stable sort finds them again
     back = np.argsort(order, kind="stable")
     number = (np.cumsum(common < WORDS) - 1)[back]
@@ -141,16 +143,17 @@ def _merge(table: pa.Table) -> pa.Table:
     docs = _ints(table["doc_id"].to_pylist(), np.int64)
     first = np.full(number.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, suffix, docs)
-    firsts = np.repeat(first[:, None], BEFORE + 1, axis=1)
     # suffixes of the same piece in different surroundings may still share windows
     distinct = common < WORDS
     piece = np.cumsum(common[distinct] < PIECE // 8)
     several = np.flatnonzero(np.bincount(piece)[piece] > 1)
+    bits = np.where(first[suffix] < docs, np.uint64((1 << BEFORE + 1) - 1), np.uint64(0))
     if len(several):
         sample = np.zeros(len(first), np.int64)
         sample[number] = np.arange(len(number))
-        firsts[several] = window_firsts(np.concatenate(rows)[sample[several]], first[several])
-    bits = ((firsts[suffix] < docs[:, None]) << np.arange(BEFORE + 1)).sum(1).astype(np.uint64)
+        for before, low in enumerate(window_firsts(rows[sample[several]], first[several])):
+            first[several] = low
+            bits |= (first[suffix] < docs).astype(np.uint64) << np.uint64(before)
     places = [_ints([x], np.uint32) for x in table["place"].to_pylist()]
     bits = np.split(bits, np.cumsum([len(p) for p in places])[:-1])
     return pa.table([table["chunk"], pa.array([_packed(p[b > 0]) for p, b in zip(places, bits)], pa.binary()),
@@ -168,13 +171,13 @@ def _remove(chunk: pa.Table, found: pa.Table) -> pa.Table:
         at = place - before
         taken = (windows >> np.uint64(before) & np.uint64(1) > 0) & (at >= offsets[text]) & (at + WINDOW <= offsets[text + 1])
         starts[at[taken] + WINDOW] = 1
-    sums = np.cumsum(starts)
-    gone = np.r_[sums[WINDOW:], np.full(min(WINDOW, len(sums)), sums[-1])][:len(data)] > sums[:len(data)]
+    sums = np.cumsum(starts, dtype=np.int32)
+    gone = sums[WINDOW:] > sums[:-WINDOW]
     first = gone.copy()
     first[1:] &= ~gone[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     first[heads] = gone[heads]
-    removed, spans = (np.r_[0, np.cumsum(x)][offsets] for x in (gone, first))
+    removed, spans = (np.searchsorted(np.flatnonzero(x), offsets) for x in (gone, first))
     rest = data[~gone].tobytes()
     at = offsets - removed
     kept = [rest[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
