@@ -19,7 +19,7 @@ from ..session import cut_lineage, table_path
 from .components import connected_components
 from .id_filter import likely_among
 from .shingle_sketch import BUCKETS, estimate, fingerprints, shingles, sketches
-from .text_bytes import blocks, utf8
+from .text_bytes import blocks, release_memory, utf8
 from .whole_rows import one_row_per_id
 
 #: Documents are linked from this Jaccard similarity on, as a fraction of whole numbers.
@@ -70,6 +70,7 @@ def _groups(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
 
 def _split(members: pa.Table) -> pa.Table:
     """Split groups into families that estimates hold together; equal families get one name."""
+    release_memory()
     docs, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for _, group in _groups(members):
         ids, sizes = group["doc_id"].to_numpy(), group["n_shingles"].to_numpy()
@@ -94,6 +95,7 @@ def _split(members: pa.Table) -> pa.Table:
 
 def _confirm(members: pa.Table) -> pa.Table:
     """Links within families, checked on full sets: each document and the first it is joined to."""
+    release_memory()
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for _, group in _groups(members):
         ids = group["doc_id"].to_numpy()

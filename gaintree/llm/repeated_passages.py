@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage, table_path
 from .suffix_runs import (BEFORE, PIECE, WINDOW, WORDS, anchors, as_words, front_code, front_decode, merge_runs, suffixes,
                           window_firsts)
-from .text_bytes import blocks, utf8
+from .text_bytes import blocks, release_memory, utf8
 from .whole_rows import folded, one_row_per_id, unfolded
 
 #: Bytes of text for each part that pieces are dealt into, and their least number.
@@ -88,6 +88,7 @@ def _send_pieces(parts: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Per chunk the pieces that more than one text has."""
+    release_memory()
     part, sent = table["part"][0].as_py(), [np.frombuffer(x, np.uint32) for x in table["pieces"].to_pylist()]
     _, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
     several = np.split(counts[which] > 1, np.cumsum([len(x) for x in sent])[:-1])
@@ -101,6 +102,7 @@ RUN = "part bigint, chunk bigint, shared binary, rest binary, starts binary, doc
 def _send_runs(parts: int):
     def send(chunk: pa.Table, pieces: pa.Table) -> pa.Table:
         """Sorted distinct suffixes at repeated pieces, and who has each, for every part."""
+        release_memory()
         rows: list[tuple] = []
         if len(chunk) and len(pieces):
             ids, offsets, data = _open(chunk)
@@ -128,6 +130,7 @@ def _send_runs(parts: int):
 
 def _merge(table: pa.Table) -> pa.Table:
     """Windows to remove, per chunk: places of pieces, and which windows around each."""
+    release_memory()
     shared = [_ints([x], np.uint8) for x in table["shared"].to_pylist()]
     ends = np.cumsum([len(s) for s in shared])
     rows = np.zeros((ends[-1], 8 * WORDS), np.uint8)
@@ -162,6 +165,7 @@ def _merge(table: pa.Table) -> pa.Table:
 
 def _remove(chunk: pa.Table, found: pa.Table) -> pa.Table:
     """Cut the windows out of a chunk's texts."""
+    release_memory()
     ids, offsets, data = _open(chunk)
     place = _ints(found["place"].to_pylist(), np.uint32).astype(np.int64)
     windows = _ints(found["windows"].to_pylist(), np.uint64)

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, table_path
 from .prefix_sums import running_totals
-from .text_bytes import blocks
+from .text_bytes import blocks, release_memory
 
 SEQUENCE_TOKENS = 4096
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
-#: Words whose ids a worker remembers at most.
+#: Words whose ids a task remembers at most.
 CACHED_WORDS = 1_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -83,23 +83,28 @@ def tokenize_pieces(documents: DataFrame, vocabulary: str, with_ids: bool = Fals
     A null or empty text has one piece that holds the end id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=2_000_000 if with_ids else 8_000_000):
-            ids, ends = token_ids(block.column("text"), vocabulary)
-            size = np.diff(np.r_[0, ends])
-            pieces = -(-size // tokens)
-            row = np.repeat(np.arange(len(size)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * tokens
-            length = np.minimum(size[row] - start, tokens)
-            at, data = (ends - size)[row] + start, memoryview(ids.astype("<u4").tobytes())
-            held = [data[4 * a:4 * b] for a, b in zip(at.tolist(), (at + length).tolist())]
-            columns = [block.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
-                       pa.array(length), pa.array([zlib.crc32(x) for x in held], pa.int64())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                columns.append(pa.array([np.frombuffer(x, "<i4") for x in held], pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+        try:
+            for block in blocks(batches, size=2_000_000 if with_ids else 8_000_000):
+                ids, ends = token_ids(block.column("text"), vocabulary)
+                size = np.diff(np.r_[0, ends])
+                pieces = -(-size // tokens)
+                row = np.repeat(np.arange(len(size)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * tokens
+                length = np.minimum(size[row] - start, tokens)
+                at, data = (ends - size)[row] + start, memoryview(ids.astype("<u4").tobytes())
+                held = [data[4 * a:4 * b] for a, b in zip(at.tolist(), (at + length).tolist())]
+                columns = [block.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
+                           pa.array(length), pa.array([zlib.crc32(x) for x in held], pa.int64())]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                if with_ids:
+                    columns.append(pa.array([np.frombuffer(x, "<i4") for x in held], pa.list_(pa.int32())))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
+        finally:
+            # the worker goes on to other jobs, which need the memory
+            _vocabulary.cache_clear()
+            release_memory()
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
 
