@@ -1,15 +1,19 @@
-"""Memory that a task needs to sort and merge the suffixes of repeated passages."""
+"""Memory that tasks need at once, and that workers keep after them."""
 
 from __future__ import annotations
 
+import os
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from gaintree.llm.repeated_passages import _ints, _merge, _packed, _send_runs
+from gaintree.llm.sequence_packing import VOCABULARY, _vocabulary, tokenize_pieces
 from gaintree.llm.suffix_runs import anchors
 
+from .texts import documents
+
 
 def peak(work, *args):
     """Result of the work, and the most bytes that it held at once."""
@@ -37,3 +41,14 @@ def test_suffixes_of_long_texts_are_merged_in_little_memory():
     assert most < 500 * 2 * len(place)
     places = dict(zip(found["chunk"].to_pylist(), (_ints([x], np.uint32) for x in found["place"].to_pylist())))
     assert len(places[0]) == 0 and sorted(places[1]) == place.tolist()
+
+
+def test_workers_keep_no_vocabulary_after_their_tasks(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    assert tokenize_pieces(documents(spark), path).agg({"length": "sum"}).first()[0] > 0
+
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([_vocabulary.cache_info().currsize] * len(batch))], ["held"])
+
+    assert {row.held for row in spark.range(0, 64, 1, 16).mapInArrow(held, "held bigint").collect()} == {0}
